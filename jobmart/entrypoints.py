@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.plans import profit, revenue
+from jobmart.plans import batch_load, delays, load, profit, returns, revenue
+from jobmart.session import work_dir
+from jobmart.sources import tables
 from jobmart.sources.tables import Warehouse
 
 
@@ -69,3 +71,94 @@ def top_margin_jobs(spark: SparkSession, root: str) -> DataFrame:
 
 def margin_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return profit.margin_quantiles(_wh(spark, root))
+
+
+# Returns -----------------------------------------------------------------
+
+def returns_summary(spark: SparkSession, root: str) -> DataFrame:
+    return returns.returns_summary(_wh(spark, root))
+
+
+def return_quantity_rank(spark: SparkSession, root: str) -> DataFrame:
+    return returns.return_quantity_rank(_wh(spark, root))
+
+
+def return_quantity_share(spark: SparkSession, root: str) -> DataFrame:
+    return returns.return_quantity_share(_wh(spark, root))
+
+
+# Delays ------------------------------------------------------------------
+
+def workday_ordinal(spark: SparkSession, root: str) -> DataFrame:
+    return delays.workdays(_wh(spark, root))
+
+
+def last_shipment_delays(spark: SparkSession, root: str) -> DataFrame:
+    return delays.last_shipment_delays(_wh(spark, root))
+
+
+def first_shipment_delays(spark: SparkSession, root: str) -> DataFrame:
+    return delays.first_shipment_delays(_wh(spark, root))
+
+
+def first_shipment_delay_rank(spark: SparkSession, root: str) -> DataFrame:
+    return delays.first_shipment_delay_rank(_wh(spark, root))
+
+
+def on_time_rate_rank(spark: SparkSession, root: str) -> DataFrame:
+    return delays.on_time_rate_rank(_wh(spark, root))
+
+
+def shipment_business_days_late(spark: SparkSession, root: str) -> DataFrame:
+    return delays.shipment_business_days_late(_wh(spark, root))
+
+
+def late_shipment_share_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return delays.late_shipment_share_monthly(_wh(spark, root))
+
+
+def approx_median_days_late(spark: SparkSession, root: str) -> DataFrame:
+    return delays.approx_median_days_late(_wh(spark, root))
+
+
+# Job load ----------------------------------------------------------------
+
+def validate_staged_jobs(spark: SparkSession, root: str) -> DataFrame:
+    return load.validate_staged_jobs(_wh(spark, root))
+
+
+def stage_resolve_dates(spark: SparkSession, root: str) -> DataFrame:
+    return load.stage_resolve_dates(_wh(spark, root))
+
+
+def stage_lead_claims(spark: SparkSession, root: str) -> DataFrame:
+    return load.stage_lead_claims(_wh(spark, root))
+
+
+def load_error_log(spark: SparkSession, root: str) -> DataFrame:
+    return load.load_error_log(_wh(spark, root))
+
+
+def load_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    return load.load_quality_summary(_wh(spark, root))
+
+
+def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return load.new_job_keys(_wh(spark, root))
+
+
+def load_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    return tables.load_count_audit(_wh(spark, root))
+
+
+def load_new_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Load the staged batch into a new folder under the checkpoint folder; returns the loaded jobs."""
+    return batch_load.load_new_jobs(_wh(spark, root), work_dir(spark, "job-load"))
+
+
+def convert_leads(spark: SparkSession, root: str) -> DataFrame:
+    """Run the job load and return the rewritten quotes table it published."""
+    wh = _wh(spark, root)
+    out = work_dir(spark, "job-load")
+    batch_load.load_new_jobs(wh, out, "batch")
+    return batch_load.batch_table(wh, out, "batch", batch_load.NEW_QUOTES)

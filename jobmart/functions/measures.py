@@ -126,3 +126,21 @@ def global_percent_rank(df: DataFrame, value: str, out: str = "percent_rank",
 def top_fraction(df: DataFrame, percent_rank_col: str, fraction: float) -> DataFrame:
     """Rows whose percent rank is at most ``fraction``; ties at the cut are kept."""
     return df.where(F.col(percent_rank_col) <= F.lit(fraction))
+
+
+def div_half_up(num, den, places: int) -> Column:
+    """``num / den`` for whole-number operands, rounded half away from zero to ``places``.
+
+    Stays in exact integers: with ``a = 2 * |num| * 10**places + |den|`` and
+    ``b = 2 * |den|``, the rounded quotient in units of ``10**-places`` is the
+    whole part of ``a / b``, taken as ``(a - a % b) / b`` so no decimal
+    division rounds on the way.  Null when ``den`` is 0.
+    """
+    n = _col(num).cast("decimal(38,0)")
+    d = _col(den).cast("decimal(38,0)")
+    a = (F.abs(n) * F.lit(2 * 10 ** places) + F.abs(d)).cast("decimal(38,0)")
+    b = (F.abs(d) * F.lit(2)).cast("decimal(38,0)")
+    units = ((a - a % b) / b).cast("decimal(38,0)")
+    signed = F.when((n < 0) != (d < 0), -units).otherwise(units)
+    value = (signed / F.lit(10 ** places)).cast(f"decimal(38,{places})")
+    return F.when(d == 0, F.lit(None).cast(f"decimal(38,{places})")).otherwise(value)

@@ -117,7 +117,13 @@ def append_batch(df: DataFrame, root: str, name: str) -> int:
 
 
 def load_count_audit(wh: Warehouse) -> DataFrame:
-    """One row: the number of staged job rows and of leads, copies included."""
-    staged = wh.table("job_changes").agg(F.count(F.lit(1)).alias("staged_rows"))
-    leads = wh.table("quotes").agg(F.count(F.lit(1)).alias("lead_rows"))
-    return staged.crossJoin(leads)
+    """One row: the number of staged job rows and of leads, copies included.
+
+    Both counts come from one aggregate over the two tables' rows, so the
+    result is a single row even when a table is empty.
+    """
+    staged = wh.table("job_changes").select(F.lit(1).alias("s"), F.lit(0).alias("q"))
+    leads = wh.table("quotes").select(F.lit(0).alias("s"), F.lit(1).alias("q"))
+    return staged.unionByName(leads).agg(
+        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("staged_rows"),
+        F.coalesce(F.sum("q"), F.lit(0)).cast("bigint").alias("lead_rows"))
