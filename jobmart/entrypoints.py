@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.plans import batch_load, delays, load, profit, returns, revenue
+from jobmart.plans import batch_load, delays, integrity, load, profit, returns, revenue
 from jobmart.session import work_dir
 from jobmart.sources import tables
 from jobmart.sources.tables import Warehouse
@@ -162,3 +162,50 @@ def convert_leads(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "job-load")
     batch_load.load_new_jobs(wh, out, "batch")
     return batch_load.batch_table(wh, out, "batch", batch_load.NEW_QUOTES)
+
+
+# Integrity ---------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_not_null(_wh(spark, root))
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_primary_key(_wh(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_unique(_wh(spark, root))
+
+
+def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_foreign_key(_wh(spark, root))
+
+
+def check_email(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_email(_wh(spark, root))
+
+
+def check_domain(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_domain(_wh(spark, root))
+
+
+def warehouse_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run every check, write the violation detail under the checkpoint folder, return the counts."""
+    detail = work_dir(spark, "quality") + "/violations"
+    return integrity.warehouse_quality_report(_wh(spark, root), detail)
+
+
+def cascade_delete_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Purge the customers no fact refers to; the new accounts table goes under the checkpoint folder."""
+    wh = _wh(spark, root)
+    out = work_dir(spark, "accounts") + "/accounts.parquet"
+    return integrity.cascade_delete_customers(wh, integrity.inactive_customers(wh), out)
+
+
+def subjob_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.subjob_count_mismatch(_wh(spark, root))
+
+
+def orphan_fact_links(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.orphan_fact_links(_wh(spark, root))
