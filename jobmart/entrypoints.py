@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.plans import batch_load, delays, integrity, load, profit, returns, revenue
+from jobmart.plans import batch_load, delays, integrity, load, profit, returns, revenue, sales
 from jobmart.session import work_dir
 from jobmart.sources import tables
 from jobmart.sources.tables import Warehouse
@@ -209,3 +209,55 @@ def subjob_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_fact_links(spark: SparkSession, root: str) -> DataFrame:
     return integrity.orphan_fact_links(_wh(spark, root))
+
+
+# Sales, customers and operations -----------------------------------------
+
+def agent_invoice_rank(spark: SparkSession, root: str) -> DataFrame:
+    return sales.agent_invoice_rank(_wh(spark, root))
+
+
+def top_customers_by_invoice(spark: SparkSession, root: str) -> DataFrame:
+    return sales.top_customers_by_invoice(_wh(spark, root))
+
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return sales.approx_distinct_customers(_wh(spark, root))
+
+
+def lead_conversion_summary(spark: SparkSession, root: str) -> DataFrame:
+    return sales.lead_conversion_summary(_wh(spark, root))
+
+
+def lead_to_contract_days(spark: SparkSession, root: str) -> DataFrame:
+    return sales.lead_to_contract_days(_wh(spark, root))
+
+
+def quote_to_order_gap(spark: SparkSession, root: str) -> DataFrame:
+    return sales.quote_to_order_gap(_wh(spark, root))
+
+
+def customer_credit_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Exposure as of the latest invoice day in the data."""
+    wh = _wh(spark, root)
+    return sales.customer_credit_exposure(wh, sales.latest_invoice_day(wh))
+
+
+def enriched_jobs(spark: SparkSession, root: str) -> DataFrame:
+    return sales.enriched_jobs(_wh(spark, root))
+
+
+def job_fulfilment_status(spark: SparkSession, root: str) -> DataFrame:
+    return sales.job_fulfilment_status(_wh(spark, root))
+
+
+def invoice_shipment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return sales.invoice_shipment_reconciliation(_wh(spark, root))
+
+
+def machine_hours_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return sales.machine_hours_monthly(_wh(spark, root))
+
+
+def customer_name_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return sales.customer_name_duplicates(_wh(spark, root))
