@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.plans import batch_load, delays, integrity, load, profit, returns, revenue, sales
+from jobmart.plans import batch_load, delays, integrity, load, profit, returns, revenue, sales, summaries
 from jobmart.session import work_dir
-from jobmart.sources import tables
+from jobmart.sources import ingest, tables
 from jobmart.sources.tables import Warehouse
 
 
@@ -261,3 +261,48 @@ def machine_hours_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_name_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return sales.customer_name_duplicates(_wh(spark, root))
+
+
+# Summaries, calendar, ingest and batches -----------------------------------
+
+def populate_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "summary") + "/financial_summary_sales"
+    return summaries.populate_sales_summary(_wh(spark, root), out)
+
+
+def populate_cost_summary(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "summary") + "/financial_summary_cost"
+    return summaries.populate_cost_summary(_wh(spark, root), out)
+
+
+def build_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.build_calendar(_wh(spark, root))
+
+
+def refresh_job_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Store the revenue summary, load the staged batch, and merge the loaded jobs into it."""
+    wh = _wh(spark, root)
+    store = work_dir(spark, "revenue-summary")
+    summaries.store_revenue_summary(wh, store)
+    loaded = batch_load.load_new_jobs(wh, work_dir(spark, "job-load"))
+    return summaries.refresh_job_revenue_summary(wh, store, loaded)
+
+
+def ingest_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_raw_tables(spark, root, work_dir(spark, "ingest"))
+
+
+def append_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Append the leads and the staged jobs, each as one batch, to new empty tables.
+
+    Returns per table the rows appended and the rows the table holds after
+    the append, read back.
+    """
+    out = work_dir(spark, "append")
+    wh = _wh(spark, root)
+    rows = []
+    for name in ("quotes", "job_changes"):
+        tables.create_tables(spark, out, [name])
+        appended = tables.append_batch(wh.table(name), out, name)
+        rows.append((name, appended, tables.table_scan(spark, out, name).count()))
+    return spark.createDataFrame(rows, "table_name string, rows_appended bigint, rows_in_table bigint")
