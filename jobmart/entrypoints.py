@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.plans import batch_load, delays, integrity, load, profit, returns, revenue, sales, summaries
 from jobmart.session import work_dir
+from jobmart.streaming import arrivals
+from jobmart.streaming import jobs as stream_jobs
+from jobmart.streaming import revenue as stream_revenue
 from jobmart.sources import ingest, tables
 from jobmart.sources.tables import Warehouse
 
@@ -306,3 +309,27 @@ def append_batch(spark: SparkSession, root: str) -> DataFrame:
         appended = tables.append_batch(wh.table(name), out, name)
         rows.append((name, appended, tables.table_scan(spark, out, name).count()))
     return spark.createDataFrame(rows, "table_name string, rows_appended bigint, rows_in_table bigint")
+
+
+# Streaming ---------------------------------------------------------------
+
+def stream_change_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the staged changes of ``root`` to completion; return the arrival-day counts."""
+    return arrivals.stream_change_arrivals(spark, root, work_dir(spark, "arrivals-stream"))
+
+
+def stream_shipment_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the shipments of ``root`` to completion; return last-shipment delays per job."""
+    return stream_revenue.stream_shipment_delays(_wh(spark, root), root,
+                                                 work_dir(spark, "shipments-stream"))
+
+
+def stream_invoice_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the invoice lines of ``root`` to completion; return the monthly totals."""
+    return stream_revenue.stream_invoice_revenue(_wh(spark, root), root,
+                                                 work_dir(spark, "invoices-stream"))
+
+
+def stream_job_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the staged changes of ``root`` through the job load; return each change's outcome."""
+    return stream_jobs.stream_job_changes(_wh(spark, root), root, work_dir(spark, "jobs-stream"))

@@ -47,12 +47,26 @@ def last_shipment_delays(wh: Warehouse) -> DataFrame:
     ships = wh.rows(SHIPMENTS).select("sub_job_id", "actual_ship_date", "actual_quantity")
     late = (ships.join(_runs_of_jobs(wh, "date_promised"), "sub_job_id")
             .where(F.col("actual_ship_date") > F.col("date_promised")))
-    per_job = (late.groupBy("job_id", "location_id", "sales_class_id", "date_promised",
-                            "quantity_ordered")
-               .agg(F.max("actual_ship_date").alias("last_ship_date"),
-                    F.sum("actual_quantity").cast("bigint").alias("late_qty")))
+    return label_late_jobs(wh, late_shipment_totals(late))
+
+
+def late_shipment_totals(late: DataFrame) -> DataFrame:
+    """Per job, from its late shipments: the latest ship date and the units shipped late."""
+    return (late.groupBy("job_id", "location_id", "sales_class_id", "date_promised",
+                         "quantity_ordered")
+            .agg(F.max("actual_ship_date").alias("last_ship_date"),
+                 F.sum("actual_quantity").cast("bigint").alias("late_qty")))
+
+
+def late_shipment_candidates(wh: Warehouse) -> DataFrame:
+    """Production runs joined to their jobs' promised dates: the static side of late-shipment checks."""
+    return _runs_of_jobs(wh, "date_promised")
+
+
+def label_late_jobs(wh: Warehouse, per_job: DataFrame) -> DataFrame:
+    """Attach class, location and business days late to per-job late-shipment totals."""
     per_job = business_days_between(_label(per_job, wh), workdays(wh),
-                                     "date_promised", "last_ship_date")
+                                    "date_promised", "last_ship_date")
     return per_job.select(*_DELAY_LABELS, "date_promised", "last_ship_date", "quantity_ordered",
                           "late_qty", "days_late")
 
