@@ -11,7 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.plans import batch_load, delays, integrity, load, profit, returns, revenue, sales, summaries
+from jobmart.plans import (
+    batch_load,
+    delays,
+    forecast,
+    integrity,
+    load,
+    profit,
+    returns,
+    revenue,
+    sales,
+    summaries,
+)
 from jobmart.session import work_dir
 from jobmart.streaming import arrivals
 from jobmart.streaming import jobs as stream_jobs
@@ -333,3 +344,13 @@ def stream_invoice_revenue(spark: SparkSession, root: str) -> DataFrame:
 def stream_job_changes(spark: SparkSession, root: str) -> DataFrame:
     """Stream the staged changes of ``root`` through the job load; return each change's outcome."""
     return stream_jobs.stream_job_changes(_wh(spark, root), root, work_dir(spark, "jobs-stream"))
+
+
+# Forecasts ---------------------------------------------------------------
+
+def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.sales_forecast(_wh(spark, root))
+
+
+def lead_success_model(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.lead_success_model(_wh(spark, root))
