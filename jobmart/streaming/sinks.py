@@ -20,9 +20,9 @@ from jobmart.sources.schema import SPECS
 
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A warehouse table's files as a stream, with the declared schema."""
+    """A table's files in ``root`` (``<table>*.parquet``) as a stream, with the declared schema."""
     reader = (spark.readStream.schema(SPECS[name].schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
