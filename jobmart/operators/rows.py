@@ -22,6 +22,23 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 
+# Size decisions for stored tables, keyed by the exact set of files read.  A
+# table rewritten with new files is checked again; an unchanged one is not
+# recounted by every job that joins it.
+_SMALL_TABLES: dict[tuple, bool] = {}
+
+
+def broadcast_table_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """:func:`broadcast_if_small` for a frame read straight from files, remembering the answer."""
+    files = tuple(sorted(df.inputFiles()))
+    if not files:
+        return broadcast_if_small(df, limit)
+    key = (files, limit)
+    if key not in _SMALL_TABLES:
+        _SMALL_TABLES[key] = row_count_at_most(df, limit)
+    return F.broadcast(df) if _SMALL_TABLES[key] else df
+
+
 def drop_copies(df: DataFrame, key: str) -> DataFrame:
     """Keep one row of each set of identical re-sent rows.
 

@@ -13,7 +13,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.operators.rows import BROADCAST_ROW_LIMIT, broadcast_if_small, drop_copies
+from jobmart.operators.rows import (
+    BROADCAST_ROW_LIMIT,
+    broadcast_if_small,
+    broadcast_table_if_small,
+    drop_copies,
+)
 from jobmart.sources.schema import COPY_KEYS, SPECS, SOURCE_TABLES
 
 
@@ -73,7 +78,8 @@ class Warehouse:
     def dim(self, name: str) -> DataFrame:
         """A dimension, marked for broadcast when its row count is within the bound."""
         if name not in self._dims:
-            self._dims[name] = broadcast_if_small(self.table(name), self.broadcast_rows)
+            check = broadcast_table_if_small if self.root is not None else broadcast_if_small
+            self._dims[name] = check(self.table(name), self.broadcast_rows)
         return self._dims[name]
 
 
