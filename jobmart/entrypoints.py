@@ -354,3 +354,13 @@ def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def lead_success_model(spark: SparkSession, root: str) -> DataFrame:
     return forecast.lead_success_model(_wh(spark, root))
+
+
+# Operations checks -------------------------------------------------------
+
+def shipment_fill_rate(spark: SparkSession, root: str) -> DataFrame:
+    return sales.shipment_fill_rate(_wh(spark, root))
+
+
+def shipment_packing_check(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.shipment_packing_check(_wh(spark, root))

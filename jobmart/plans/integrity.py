@@ -167,3 +167,16 @@ def orphan_fact_links(wh: Warehouse) -> DataFrame:
               .select(F.lit(f"{child}.{col}").alias("link"), "orphans")
               for child, col, parent, pkey in FACT_LINKS]
     return q.union_all(counts).where(F.col("orphans") > 0)
+
+
+def shipment_packing_check(wh: Warehouse) -> DataFrame:
+    """Shipments whose full boxes x units per box plus the partial box differ from the units shipped.
+
+    A shipment without a partial box has a null partial quantity.  Re-sent
+    copies report once.
+    """
+    ships = wh.table(SHIPMENTS)
+    packed = (F.col("boxes") * F.col("quantity_per_box")
+              + F.coalesce(F.col("quantity_per_partial_box"), F.lit(0)))
+    bad = F.when(packed != F.col("actual_quantity"), F.lit("packing:actual_quantity"))
+    return q._violations(ships, SHIPMENTS, SPECS[SHIPMENTS].key, [bad])

@@ -238,3 +238,21 @@ def customer_name_duplicates(wh: Warehouse) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("_n"), F.min("cust_key").alias("group_key"))
               .where(F.col("_n") > 1).drop("_n"))
     return forms.join(groups, "name_form").select("cust_key", "group_key", "name_form")
+
+
+def shipment_fill_rate(wh: Warehouse) -> DataFrame:
+    """Requested and shipped units per location and ship month, fill rate and short shipments.
+
+    Re-sent shipment rows count once.  ``fill_rate`` = shipped / requested
+    units as a double (null when nothing was requested); ``short_shipments``
+    counts shipments that left with fewer units than requested.
+    """
+    ships = wh.rows(SHIPMENTS).select("location_id", "actual_ship_date", "actual_quantity",
+                                      "requested_quantity")
+    ships = calendar_period(ships, wh.dim(CALENDAR), "actual_ship_date")
+    monthly = (ships.groupBy("location_id", "time_year", "time_month")
+               .agg(F.sum("requested_quantity").cast("bigint").alias("requested_units"),
+                    F.sum("actual_quantity").cast("bigint").alias("shipped_units"),
+                    F.count_if(F.col("actual_quantity") < F.col("requested_quantity")).cast("bigint")
+                    .alias("short_shipments")))
+    return monthly.withColumn("fill_rate", safe_ratio("shipped_units", "requested_units"))

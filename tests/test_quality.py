@@ -95,3 +95,13 @@ def test_cascade_delete_is_all_or_nothing(spark, faulty, scratch):
     assert done == {3: True, 404: False}
     remaining = sorted(r.cust_key for r in spark.read.parquet(scratch + "/b").collect())
     assert remaining == [1, 2]
+
+
+def test_packing_check_finds_boxes_that_do_not_add_up(spark, faulty):
+    from warehouse_fixture import key
+    ships = faulty.table("shipments")
+    # Made-up shipment: 3 boxes of 10 plus a partial box of 4 cannot hold 40 units.
+    bad = [(77, 40, 40, 3, 10, 4, D("0"), 11, 1, 1, 1, key("01-14"), key("01-14"), None)]
+    wh = faulty.with_table("shipments", ships.unionByName(
+        spark.createDataFrame(bad, SPECS["shipments"].schema)))
+    assert keys(integrity.shipment_packing_check(wh)) == [("shipments", "packing:actual_quantity", 77)]
