@@ -21,6 +21,7 @@ from jobmart.plans import (
     returns,
     revenue,
     sales,
+    steps,
     summaries,
 )
 from jobmart.session import work_dir
@@ -28,6 +29,7 @@ from jobmart.streaming import arrivals
 from jobmart.streaming import jobs as stream_jobs
 from jobmart.streaming import revenue as stream_revenue
 from jobmart.sources import ingest, tables
+from jobmart.sources.schema import SOURCE_TABLES
 from jobmart.sources.tables import Warehouse
 
 
@@ -364,3 +366,204 @@ def shipment_fill_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def shipment_packing_check(spark: SparkSession, root: str) -> DataFrame:
     return integrity.shipment_packing_check(_wh(spark, root))
+
+
+# Report steps, one operation each ------------------------------------------
+
+def table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Read the work_orders table with its declared column names and types."""
+    return tables.table_scan(spark, root, "work_orders")
+
+
+def project_columns(spark: SparkSession, root: str) -> DataFrame:
+    return steps.project_columns(_wh(spark, root))
+
+
+def filter_rows(spark: SparkSession, root: str) -> DataFrame:
+    return steps.filter_rows(_wh(spark, root))
+
+
+def filter_groups(spark: SparkSession, root: str) -> DataFrame:
+    return steps.filter_groups(_wh(spark, root))
+
+
+def reuse_subquery(spark: SparkSession, root: str) -> DataFrame:
+    return steps.reuse_subquery(_wh(spark, root))
+
+
+def star_join(spark: SparkSession, root: str) -> DataFrame:
+    return steps.star_join(_wh(spark, root))
+
+
+def fact_chain_join(spark: SparkSession, root: str) -> DataFrame:
+    """Job, run, shipment and invoice line chained into one row per invoiced shipment."""
+    return revenue.invoiced_shipment_lines(_wh(spark, root))
+
+
+def role_playing_join(spark: SparkSession, root: str) -> DataFrame:
+    return steps.role_playing_join(_wh(spark, root))
+
+
+def late_shipment_join(spark: SparkSession, root: str) -> DataFrame:
+    return steps.late_shipment_join(_wh(spark, root))
+
+
+def aggregate_join_back(spark: SparkSession, root: str) -> DataFrame:
+    return steps.aggregate_join_back(_wh(spark, root))
+
+
+def drill_across(spark: SparkSession, root: str) -> DataFrame:
+    return steps.drill_across(_wh(spark, root))
+
+
+def scalar_cross_join(spark: SparkSession, root: str) -> DataFrame:
+    """Two one-row counts side by side (staged rows and leads)."""
+    return tables.load_count_audit(_wh(spark, root))
+
+
+def grouped_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Production cost sums per job."""
+    return profit.job_cost_totals(_wh(spark, root))
+
+
+def grouped_avg(spark: SparkSession, root: str) -> DataFrame:
+    return steps.grouped_avg(_wh(spark, root))
+
+
+def grouped_min(spark: SparkSession, root: str) -> DataFrame:
+    return steps.grouped_min(_wh(spark, root))
+
+
+def grouped_max(spark: SparkSession, root: str) -> DataFrame:
+    return steps.grouped_max(_wh(spark, root))
+
+
+def grouped_count(spark: SparkSession, root: str) -> DataFrame:
+    return steps.grouped_count(_wh(spark, root))
+
+
+def table_count(spark: SparkSession, root: str) -> DataFrame:
+    return steps.table_count(_wh(spark, root))
+
+
+def ratio_of_sums(spark: SparkSession, root: str) -> DataFrame:
+    return steps.ratio_of_sums(_wh(spark, root))
+
+
+def reaggregate(spark: SparkSession, root: str) -> DataFrame:
+    return steps.reaggregate(_wh(spark, root))
+
+
+def running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly ordered amount with its running total within the year."""
+    return revenue.cumulative_job_amount(_wh(spark, root))
+
+
+def moving_average(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean job amount with its twelve-row moving mean."""
+    return revenue.moving_avg_job_amount(_wh(spark, root))
+
+
+def rank_within(spark: SparkSession, root: str) -> DataFrame:
+    """Annual location profit ranked within the year."""
+    return profit.location_profit_rank(_wh(spark, root))
+
+
+def dense_rank_within(spark: SparkSession, root: str) -> DataFrame:
+    """Late jobs per location and year, densely ranked within the year."""
+    return steps.dense_rank_delays(_wh(spark, root))
+
+
+def global_percent_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Percent rank of every job's margin over all jobs."""
+    return profit.job_margin_percent_rank(_wh(spark, root))
+
+
+def ratio_to_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each location's share of the year's ordered amount."""
+    return steps.year_share(_wh(spark, root))
+
+
+def sort_by_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The revenue summary, sorted by its seven group columns."""
+    return revenue.job_revenue_summary(_wh(spark, root))
+
+
+def sort_by_aggregate(spark: SparkSession, root: str) -> DataFrame:
+    return steps.sort_by_aggregate(_wh(spark, root))
+
+
+def top_fraction(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs in the best five percent of margins."""
+    return profit.top_margin_jobs(_wh(spark, root))
+
+
+def exact_arithmetic(spark: SparkSession, root: str) -> DataFrame:
+    return steps.exact_arithmetic(_wh(spark, root))
+
+
+def safe_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Cost per unit produced per job, null when nothing was produced."""
+    return steps.safe_ratio_step(_wh(spark, root))
+
+
+def regex_match(spark: SparkSession, root: str) -> DataFrame:
+    return steps.regex_match(_wh(spark, root))
+
+
+def business_days_between(spark: SparkSession, root: str) -> DataFrame:
+    """Business days from requested to actual ship date per shipment."""
+    return delays.shipment_business_days_late(_wh(spark, root))
+
+
+def calendar_period(spark: SparkSession, root: str) -> DataFrame:
+    return steps.calendar_period_step(_wh(spark, root))
+
+
+def stage_required_fields(spark: SparkSession, root: str) -> DataFrame:
+    return steps.stage_required_fields(_wh(spark, root))
+
+
+def stage_lookup_keys(spark: SparkSession, root: str) -> DataFrame:
+    return steps.stage_lookup_keys(_wh(spark, root))
+
+
+def stage_date_order(spark: SparkSession, root: str) -> DataFrame:
+    return steps.stage_date_order(_wh(spark, root))
+
+
+def create_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the twelve typed tables empty in a new folder, then append every given table to them.
+
+    Returns per table the rows the new table holds, read back.
+    """
+    out = work_dir(spark, "tables")
+    tables.create_tables(spark, out)
+    wh = _wh(spark, root)
+    rows = []
+    for name in SOURCE_TABLES:
+        tables.append_batch(wh.table(name), out, name)
+        rows.append((name, tables.table_scan(spark, out, name).count()))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def reset_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Fill new tables from the given ones, then reset the staging table; returns rows per table."""
+    out = work_dir(spark, "tables")
+    tables.create_tables(spark, out)
+    wh = _wh(spark, root)
+    for name in SOURCE_TABLES:
+        tables.append_batch(wh.table(name), out, name)
+    tables.reset_tables(spark, out, ["job_changes"])
+    rows = [(name, tables.table_scan(spark, out, name).count()) for name in SOURCE_TABLES]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Delete the customers no fact refers to, with their rows, all or nothing."""
+    return cascade_delete_customers(spark, root)
+
+
+def load_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Append the staged changes that pass every rule as new jobs."""
+    return load_new_jobs(spark, root)
