@@ -82,11 +82,16 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", count_col: st
     above a value; a tiny frame of per-range totals adds the rows of all
     higher ranges.  The cut points only balance the work: ties never straddle
     a cut, so the ranks are exact.  Finally every row picks up its value's
-    rank by a join on the value.
+    rank by a join on the value.  When the session has a checkpoint folder the
+    input is checkpointed first, so its plan runs once.
     """
     spark = df.sparkSession
     if buckets is None:
         buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spark.sparkContext.getCheckpointDir():
+        # The rows are read three times (cut points, ranking, join back); a
+        # reliable checkpoint computes them once and cuts their lineage.
+        df = df.checkpoint()
     v = F.col(value)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     probs = [i / buckets for i in range(1, buckets)]
