@@ -3,17 +3,21 @@
 A change is *late* when a change with a higher id was received strictly
 earlier.  That needs, for every change, the highest id received before it --
 a running maximum over arrival time across all changes -- which a per-group
-streaming aggregation cannot give.  Each micro-batch therefore appends its
-first-seen changes to an arrivals table (re-deliveries are dropped against
-the changes already stored), and the day counts are recomputed from that
-table with a bucketed running maximum:
-
-* arrivals are cut into hours; the highest id per hour is a small frame whose
-  running maximum (over hours) gives the highest id received in earlier hours;
-* inside each hour a window ordered by arrival time gives the highest id
-  received earlier in the same hour.
-
-Both steps are partitioned, so no task sees all changes.
+streaming aggregation cannot give.  Each micro-batch therefore
+
+1. keeps the changes it sees for the first time (re-deliveries are dropped
+   against the changes already stored) and appends them to an arrivals
+   table partitioned by arrival day, plus the highest id of each day to a
+   small per-day table;
+2. recounts only the days from its earliest new arrival on -- earlier days
+   cannot change -- reading just those day partitions, with the highest id
+   received before that day taken from the per-day table;
+3. publishes the recounted days; readers take each day's latest count.
+
+Within the recounted days the running maximum is bucketed: the highest id per
+hour gives, by a small window over hours, the highest id of earlier hours,
+and a window partitioned by hour covers earlier arrivals in the same hour.
+No task sees all changes.
 """
 
 from __future__ import annotations
@@ -23,14 +27,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
 from jobmart.sources.schema import CHANGES
-from jobmart.streaming.sinks import all_batches, batch_writer, read_table_stream, run_available
+from jobmart.streaming.sinks import (
+    all_batches,
+    batch_writer,
+    latest_per_key,
+    read_table_stream,
+    run_available,
+)
 
 ARRIVAL_SCHEMA = StructType([StructField("change_id", LongType()),
                              StructField("received_at", TimestampType())])
+ARRIVAL_DAY_SCHEMA = StructType(list(ARRIVAL_SCHEMA.fields) + [StructField("arrival_date", DateType())])
+DAY_MAX_SCHEMA = StructType([StructField("arrival_date", DateType()),
+                             StructField("max_change_id", LongType())])
 
 
-def daily_arrival_counts(arrivals: DataFrame) -> DataFrame:
-    """``arrival_date, changes, late_changes`` from one row per change and its first arrival."""
+def daily_arrival_counts(arrivals: DataFrame, highest_before=None) -> DataFrame:
+    """``arrival_date, changes, late_changes`` from one row per change and its first arrival.
+
+    ``highest_before`` is the highest change id received before the earliest
+    arrival in ``arrivals`` (None when there is none).
+    """
     micros = F.unix_micros(F.col("received_at"))
     a = arrivals.select("change_id", "received_at", micros.alias("_us"),
                         F.date_trunc("hour", "received_at").alias("_hour"))
@@ -42,7 +59,8 @@ def daily_arrival_counts(arrivals: DataFrame) -> DataFrame:
     within = Window.partitionBy("_hour").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
     a = a.withColumn("_before_in_hour", F.max("change_id").over(within))
     a = a.join(F.broadcast(before_hour), "_hour")
-    earlier_max = F.greatest(F.col("_before_hour"), F.col("_before_in_hour"))
+    earlier_max = F.greatest(F.col("_before_hour"), F.col("_before_in_hour"),
+                             F.lit(highest_before).cast("bigint"))
     late = F.coalesce(F.col("change_id") < earlier_max, F.lit(False))
     return (a.groupBy(F.to_date("received_at").alias("arrival_date"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("changes"),
@@ -56,16 +74,30 @@ def stream_change_arrivals(spark, source_root: str, work_root: str) -> DataFrame
     changes, and every micro-batch publishes the updated day counts.
     """
     arrivals_root = f"{work_root}/arrivals"
+    day_max_root = f"{work_root}/day_max"
     counts_root = f"{work_root}/day_counts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = all_batches(spark, arrivals_root, ARRIVAL_SCHEMA, before=batch_id).select("change_id")
+        seen = all_batches(spark, arrivals_root, ARRIVAL_DAY_SCHEMA, before=batch_id).select("change_id")
         first = (batch.groupBy("change_id").agg(F.min("received_at").alias("received_at"))
-                 .join(seen, "change_id", "left_anti"))
-        batch_writer(arrivals_root)(first, batch_id)
-        arrivals = all_batches(spark, arrivals_root, ARRIVAL_SCHEMA).where(
-            F.col("batch_id") <= batch_id).drop("batch_id")
-        batch_writer(counts_root)(daily_arrival_counts(arrivals), batch_id)
+                 .join(seen, "change_id", "left_anti")
+                 .withColumn("arrival_date", F.to_date("received_at"))).persist()
+        try:
+            earliest = first.agg(F.min("arrival_date")).first()[0]
+            if earliest is None:
+                return
+            (first.write.mode("overwrite").partitionBy("arrival_date")
+             .parquet(f"{arrivals_root}/batch_id={batch_id}"))
+            batch_writer(day_max_root)(
+                first.groupBy("arrival_date").agg(F.max("change_id").alias("max_change_id")), batch_id)
+        finally:
+            first.unpersist()
+        day_max = all_batches(spark, day_max_root, DAY_MAX_SCHEMA).where(F.col("batch_id") <= batch_id)
+        before = day_max.where(F.col("arrival_date") < F.lit(earliest)).agg(F.max("max_change_id")).first()[0]
+        recent = (all_batches(spark, arrivals_root, ARRIVAL_DAY_SCHEMA)
+                  .where((F.col("arrival_date") >= F.lit(earliest)) & (F.col("batch_id") <= batch_id))
+                  .select("change_id", "received_at"))
+        batch_writer(counts_root)(daily_arrival_counts(recent, before), batch_id)
 
     stream = read_table_stream(spark, source_root, CHANGES).select("change_id", "received_at")
     query = (stream.writeStream.foreachBatch(process)
@@ -80,7 +112,5 @@ COUNT_SCHEMA = StructType([StructField("arrival_date", DateType()),
 
 
 def current_arrival_counts(spark, work_root: str) -> DataFrame:
-    """The day counts published by the latest micro-batch."""
-    counts = all_batches(spark, f"{work_root}/day_counts", COUNT_SCHEMA)
-    last = counts.agg(F.max("batch_id")).first()[0]
-    return counts.where(F.col("batch_id") == last).drop("batch_id")
+    """Each day's count as last published (a day is recounted only while arrivals reach it)."""
+    return latest_per_key(all_batches(spark, f"{work_root}/day_counts", COUNT_SCHEMA), ["arrival_date"])

@@ -61,3 +61,29 @@ def test_job_changes_stream(spark, source, scratch):
     assert len(ids) == len(set(ids)) and min(ids) > top
     again = jobs.stream_job_changes(wh, source, scratch + "/work")
     assert again.count() == len(got)
+
+
+def test_arrival_counts_over_two_batches_with_late_and_repeated_rows(spark, data_dir, scratch):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    source = f"{data_dir}/sf0.01"
+    table = pq.read_table(f"{source}/job_changes.parquet")
+    cut = pc.quantile(table["change_id"], q=0.6)[0].as_py()
+    first = table.filter(pc.less_equal(table["change_id"], cut))
+    # The second file holds the higher change ids, which include earlier arrival
+    # days than the first file's latest, plus a re-delivery of the first rows.
+    second = table.filter(pc.greater(table["change_id"], cut))
+    feed = scratch + "/feed"
+    Path(feed).mkdir()
+    pq.write_table(first, f"{feed}/job_changes-1.parquet")
+    work = scratch + "/work"
+    arrivals.stream_change_arrivals(spark, feed, work)
+    pq.write_table(pa_concat(second, first.slice(0, 50)), f"{feed}/job_changes-2.parquet")
+    got = arrivals.stream_change_arrivals(spark, feed, work)
+    assert diff(got, source, sql.load("stream_change_arrivals")) is None
+
+
+def pa_concat(a, b):
+    import pyarrow as pa
+    return pa.concat_tables([a, b])
