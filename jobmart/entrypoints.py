@@ -24,7 +24,7 @@ from jobmart.plans import (
     steps,
     summaries,
 )
-from jobmart.session import work_dir
+from jobmart.session import checkpoint_root, work_dir
 from jobmart.streaming import arrivals
 from jobmart.streaming import jobs as stream_jobs
 from jobmart.streaming import revenue as stream_revenue
@@ -34,6 +34,7 @@ from jobmart.sources.tables import Warehouse
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
+    checkpoint_root(spark)
     return Warehouse(spark, root)
 
 
