@@ -59,11 +59,12 @@ def date_key_to_date(col):
     return F.try_to_date(F.lpad(col.cast("string"), 8, "0"), "yyyyMMdd")
 
 
-def build_calendar(date_keys: DataFrame) -> DataFrame:
+def build_calendar(date_keys: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
     """Business-day calendar covering the date keys in the one column of ``date_keys``.
 
     The span is the earliest to the latest valid key; every Monday to Friday
-    in it is a row.  Only the two bounds reach a single task; the days are
+    in it is a row, except the ``yyyymmdd`` keys in the one column of
+    ``holidays``.  Only the two bounds reach a single task; the days are
     generated by ``sequence`` and ``explode`` from them.
     """
     col = F.col(date_keys.columns[0])
@@ -71,6 +72,9 @@ def build_calendar(date_keys: DataFrame) -> DataFrame:
     span = dates.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).where(F.col("lo").isNotNull())
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("d"))
     days = days.where(F.dayofweek("d").between(2, 6))
+    if holidays is not None:
+        off = holidays.select(date_key_to_date(F.col(holidays.columns[0])).alias("d"))
+        days = days.join(off.where(F.col("d").isNotNull()).distinct(), "d", "left_anti")
     return days.select(
         F.date_format("d", "yyyyMMdd").cast("bigint").alias("time_id"),
         F.year("d").cast("bigint").alias("time_year"),

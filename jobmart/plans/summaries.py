@@ -122,9 +122,11 @@ FACT_DATE_COLUMNS = [
 ]
 
 
-def build_calendar(wh: Warehouse) -> DataFrame:
+def build_calendar(wh: Warehouse, holidays: DataFrame | None = None) -> DataFrame:
     """Business-day calendar (Monday to Friday) spanning every valid date key of the facts.
 
+    ``holidays`` optionally lists ``yyyymmdd`` keys to leave out.
+
     Each date column contributes only its minimum and maximum valid date, so
     the facts are reduced by partial aggregation before anything reaches a
     single task.
@@ -139,7 +141,7 @@ def build_calendar(wh: Warehouse) -> DataFrame:
         part = b.select(F.explode(F.array("lo", "hi")).alias("d"))
         keys = part if keys is None else keys.unionByName(part)
     keys = keys.select(F.date_format("d", "yyyyMMdd").cast("bigint").alias("date_key"))
-    return calendar_from_keys(keys.where(F.col("date_key").isNotNull()))
+    return calendar_from_keys(keys.where(F.col("date_key").isNotNull()), holidays)
 
 
 REVENUE_SUMMARY = "job_revenue_summary"
