@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmart.operators.rows import broadcast_table_if_small
+
 
 def workday_ordinal(calendar: DataFrame) -> DataFrame:
     """``time_id`` and ``workday``: the row's position in ``time_id`` order, from 1.
@@ -24,10 +26,18 @@ def workday_ordinal(calendar: DataFrame) -> DataFrame:
     )
 
 
+def calendar_ordinals(calendar: DataFrame) -> DataFrame:
+    """:func:`workday_ordinal` of a stored calendar, marked for broadcast when its size is proven small."""
+    return broadcast_table_if_small(workday_ordinal(calendar))
+
+
 def with_workday(df: DataFrame, ordinals: DataFrame, date_col: str, out: str) -> DataFrame:
-    """Attach the ordinal of ``date_col`` as ``out``; rows whose date is not a calendar row drop."""
-    o = F.broadcast(ordinals.select(F.col("time_id").alias(f"_{out}_id"),
-                                    F.col("workday").alias(out)))
+    """Attach the ordinal of ``date_col`` as ``out``; rows whose date is not a calendar row drop.
+
+    Pass ordinals from :func:`calendar_ordinals` to have them broadcast once
+    their size is proven.
+    """
+    o = ordinals.select(F.col("time_id").alias(f"_{out}_id"), F.col("workday").alias(out))
     return df.join(o, df[date_col] == o[f"_{out}_id"], "inner").drop(f"_{out}_id")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.measures import dense_rank_within, rank_within, safe_ratio
-from jobmart.functions.workdays import business_days_between, calendar_period, workday_ordinal
+from jobmart.functions.workdays import business_days_between, calendar_ordinals, calendar_period
 from jobmart.sources.schema import CALENDAR, CLASSES, JOBS, LOCATIONS, RUNS, SHIPMENTS
 from jobmart.sources.tables import Warehouse
 
@@ -20,7 +20,7 @@ _DELAY_LABELS = ["job_id", "location_id", "location_name", "sales_class_id", "sa
 
 def workdays(wh: Warehouse) -> DataFrame:
     """``time_id, workday``: each calendar row numbered from 1 in date order."""
-    return workday_ordinal(wh.dim(CALENDAR))
+    return calendar_ordinals(wh.table(CALENDAR))
 
 
 def _runs_of_jobs(wh: Warehouse, date_col: str) -> DataFrame:

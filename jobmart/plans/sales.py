@@ -17,7 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from jobmart.functions.measures import rank_within, safe_ratio
-from jobmart.functions.workdays import business_days_between, calendar_period, workday_ordinal
+from jobmart.functions.workdays import business_days_between, calendar_ordinals, calendar_period
 from jobmart.sources.schema import (
     ACCOUNTS,
     AGENTS,
@@ -99,7 +99,7 @@ def lead_to_contract_days(wh: Warehouse) -> DataFrame:
     """Business days from a converted quote's creation to its job's contract date."""
     pairs = _converted_quotes(wh, "contract_date").select("lead_id", "job_id", "created_date",
                                                            "contract_date")
-    return business_days_between(pairs, workday_ordinal(wh.dim(CALENDAR)), "created_date",
+    return business_days_between(pairs, calendar_ordinals(wh.table(CALENDAR)), "created_date",
                                  "contract_date", "days")
 
 

@@ -16,7 +16,7 @@ from jobmart.functions.measures import (
     ratio_to_report,
     safe_ratio,
 )
-from jobmart.functions.workdays import calendar_period, with_workday, workday_ordinal
+from jobmart.functions.workdays import calendar_ordinals, calendar_period, with_workday
 from jobmart.operators.quality import EMAIL_PATTERN, union_all
 from jobmart.plans.delays import late_shipment_candidates
 from jobmart.plans.load import (
@@ -93,7 +93,7 @@ def star_join(wh: Warehouse) -> DataFrame:
 
 def role_playing_join(wh: Warehouse) -> DataFrame:
     """Distinct shipments with the calendar joined twice: requested and actual day ordinals."""
-    ordinals = workday_ordinal(wh.dim(CALENDAR))
+    ordinals = calendar_ordinals(wh.table(CALENDAR))
     ships = wh.rows(SHIPMENTS).select("job_shipment_id", "requested_ship_date", "actual_ship_date")
     ships = with_workday(ships, ordinals, "requested_ship_date", "requested_workday")
     return with_workday(ships, ordinals, "actual_ship_date", "actual_workday")

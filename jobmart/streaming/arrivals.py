@@ -58,7 +58,7 @@ def daily_arrival_counts(arrivals: DataFrame, highest_before=None) -> DataFrame:
         .alias("_before_hour"))
     within = Window.partitionBy("_hour").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
     a = a.withColumn("_before_in_hour", F.max("change_id").over(within))
-    a = a.join(F.broadcast(before_hour), "_hour")
+    a = a.join(before_hour, "_hour")
     earlier_max = F.greatest(F.col("_before_hour"), F.col("_before_in_hour"),
                              F.lit(highest_before).cast("bigint"))
     late = F.coalesce(F.col("change_id") < earlier_max, F.lit(False))
