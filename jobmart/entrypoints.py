@@ -276,6 +276,17 @@ def machine_hours_monthly(spark: SparkSession, root: str) -> DataFrame:
     return sales.machine_hours_monthly(_wh(spark, root))
 
 
+def machine_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Used against available machine hours per machine type and month, one eight-hour shift a day."""
+    return sales.machine_utilization(_wh(spark, root))
+
+
+def invoice_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Receivables age buckets per customer as of the latest invoice day in the data."""
+    wh = _wh(spark, root)
+    return sales.invoice_aging(wh, sales.latest_invoice_day(wh))
+
+
 def customer_name_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return sales.customer_name_duplicates(_wh(spark, root))
 

@@ -28,15 +28,25 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 _SMALL_TABLES: dict[tuple, bool] = {}
 
 
-def broadcast_table_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """:func:`broadcast_if_small` for a frame read straight from files, remembering the answer."""
+def table_is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when a frame with the rows of a stored table has at most ``limit`` rows.
+
+    ``df`` must have one row per row of the files it reads (a projection, or a
+    row numbering); the answer is remembered per file set.  A frame derived
+    from it with no more rows (a grouping, say) inherits the bound.
+    """
     files = tuple(sorted(df.inputFiles()))
     if not files:
-        return broadcast_if_small(df, limit)
+        return row_count_at_most(df, limit)
     key = (files, limit)
     if key not in _SMALL_TABLES:
         _SMALL_TABLES[key] = row_count_at_most(df, limit)
-    return F.broadcast(df) if _SMALL_TABLES[key] else df
+    return _SMALL_TABLES[key]
+
+
+def broadcast_table_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """:func:`broadcast_if_small` for a frame read straight from files, remembering the answer."""
+    return F.broadcast(df) if table_is_small(df, limit) else df
 
 
 def drop_copies(df: DataFrame, key: str) -> DataFrame:

@@ -17,7 +17,13 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from jobmart.functions.measures import rank_within, safe_ratio
-from jobmart.functions.workdays import business_days_between, calendar_ordinals, calendar_period
+from jobmart.functions.workdays import (
+    business_days_between,
+    calendar_ordinals,
+    calendar_period,
+    date_key_to_date,
+)
+from jobmart.operators.rows import table_is_small
 from jobmart.sources.schema import (
     ACCOUNTS,
     AGENTS,
@@ -207,6 +213,100 @@ def machine_hours_monthly(wh: Warehouse) -> DataFrame:
                           safe_ratio("hours", "number_of_machines", 2).alias("hours_per_machine"))
 
 
+def machine_utilization(wh: Warehouse, hours_per_day: int = 8) -> DataFrame:
+    """Machine hours per machine type and month against the hours the installed machines offer.
+
+    A run's machine hours are spread evenly over the business days from its
+    begin to its end date (in either order), so a run crossing a month end
+    charges each month its share.  Available hours are installed machines x
+    the month's business days x ``hours_per_day``; ``utilization`` is used over
+    available hours (null when nothing is available).  Runs whose dates are
+    not calendar rows, or whose machine type is unknown, drop.
+
+    Each run is exploded only into the months it touches (one or two for a
+    run of a few days), then joined to a per-month table derived from the
+    calendar on an equality key, so no range join is planned; the month table
+    and machine types are tiny and broadcast.
+    """
+    calendar = wh.dim(CALENDAR)
+    days = calendar_ordinals(wh.table(CALENDAR)).join(
+        calendar.select("time_id", "time_year", "time_month"), "time_id")
+    month_idx = F.col("time_year") * 12 + F.col("time_month") - 1
+    months = (days.groupBy("time_year", "time_month")
+              .agg(F.min("workday").alias("_first"), F.max("workday").alias("_last"),
+                   F.count(F.lit(1)).cast("bigint").alias("business_days"))
+              .withColumn("_month", month_idx))
+    ordinals = days.select("time_id", "workday", month_idx.alias("_m"))
+    if table_is_small(wh.table(CALENDAR), wh.broadcast_rows):
+        # Neither frame has more rows than the calendar, so its bound holds.
+        months, ordinals = F.broadcast(months), F.broadcast(ordinals)
+
+    runs = wh.table(RUNS).select("machine_type_id", "machine_hours", "date_prod_begin", "date_prod_end")
+    for date_col, tag in (("date_prod_begin", "b"), ("date_prod_end", "e")):
+        o = ordinals.select(F.col("time_id").alias(f"_{tag}_id"), F.col("workday").alias(f"_{tag}"),
+                            F.col("_m").alias(f"_{tag}_m"))
+        runs = runs.join(o, runs[date_col] == o[f"_{tag}_id"], "inner").drop(f"_{tag}_id")
+    runs = runs.select(
+        "machine_type_id", "machine_hours",
+        F.least("_b", "_e").alias("_lo"), F.greatest("_b", "_e").alias("_hi"),
+        F.explode(F.sequence(F.least("_b_m", "_e_m"), F.greatest("_b_m", "_e_m"))).alias("_month"))
+    overlap = (F.least(F.col("_hi"), F.col("_last")) - F.greatest(F.col("_lo"), F.col("_first"))
+               + F.lit(1))
+    share = (F.col("machine_hours").cast("double") * overlap.cast("double")
+             / (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double"))
+    monthly = (runs.join(months, "_month")
+               .groupBy("machine_type_id", "time_year", "time_month", "business_days")
+               .agg(F.sum(share).alias("machine_hours")))
+    machines = wh.dim(MACHINES).select("machine_type_id", "number_of_machines")
+    available = (F.col("number_of_machines") * F.col("business_days") * F.lit(hours_per_day)).cast("double")
+    return (monthly.join(machines, "machine_type_id")
+            .select("machine_type_id", "time_year", "time_month", "machine_hours", "business_days",
+                    available.alias("available_hours"),
+                    F.try_divide(F.col("machine_hours"), available).alias("utilization")))
+
+
+# Receivables age buckets: (column, first and last whole days past the due
+# date); ``None`` leaves a side open.  A line due on or after the as-of day is
+# not due yet.
+AGING_BUCKETS = [
+    ("not_due", None, 0),
+    ("due_1_30", 1, 30),
+    ("due_31_60", 31, 60),
+    ("due_61_90", 61, 90),
+    ("due_over_90", 91, None),
+]
+
+
+def invoice_aging(wh: Warehouse, as_of: int) -> DataFrame:
+    """Per customer, invoiced amount sent by ``as_of`` in buckets of days past its due date.
+
+    The invoice lines carry no payment records, so every line sent by the
+    as-of day counts as outstanding; credit notes (negative lines) reduce
+    their bucket.  Days past due are calendar days from the due date to
+    ``as_of``; a due date that names no real date counts as not due.  Re-sent
+    identical lines count once.  Amounts are summed per customer first, so
+    partial aggregation collapses a customer holding many lines inside each
+    task before the customer exchange.
+    """
+    lines = wh.rows(INVOICES).where(F.col("invoice_sent_date") <= F.lit(as_of))
+    late = F.datediff(date_key_to_date(F.lit(as_of)), date_key_to_date(F.col("invoice_due_date")))
+    lines = lines.select("cust_key", "invoice_amount", F.coalesce(late, F.lit(0)).alias("_late"))
+    sums = []
+    for name, low, high in AGING_BUCKETS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (F.col("_late") >= low)
+        if high is not None:
+            cond = cond & (F.col("_late") <= high)
+        amount = F.when(cond, F.col("invoice_amount")).otherwise(F.lit(0))
+        sums.append(F.sum(amount).cast("decimal(38,2)").alias(name))
+    sums.append(F.sum("invoice_amount").cast("decimal(38,2)").alias("open_amount"))
+    per_customer = lines.groupBy("cust_key").agg(*sums)
+    accounts = wh.dim(ACCOUNTS).select("cust_key", "cust_name")
+    return per_customer.join(accounts, "cust_key").select(
+        "cust_key", "cust_name", *[name for name, _, _ in AGING_BUCKETS], "open_amount")
+
+
 def name_form(name: str | None) -> str | None:
     """A name compared without case, accents or spacing.
 
