@@ -71,38 +71,44 @@ def check_unique(df: DataFrame, table: str, key: str, cols: list[str]) -> DataFr
                         F.col(key).cast("bigint").alias("row_key")).distinct())
 
 
-def missing_references(child: DataFrame, key: str, refs: dict[str, DataFrame]) -> DataFrame:
-    """``(row_key, column)`` of rows whose non-null ``column`` value has no parent.
-
-    ``refs`` maps each checked column to a one-column frame of parent keys.
-    All checked columns of a table are handled in one scan: the rows unfold
-    into ``(column, value)`` pairs, the distinct pairs meet the parents in an
-    anti join, and the few failing pairs return to the rows by a semi join.
+def check_foreign_keys(children: list[tuple[DataFrame, TableSpec]],
+                       parents: dict[str, DataFrame]) -> DataFrame:
+    """Non-null references with no parent row, for several tables in one pass.
+
+    ``children`` pairs each table's rows with its spec, whose ``references``
+    map a checked column to a parent table; ``parents`` maps a parent table
+    name to a one-column frame of its keys.  Every checked column of every
+    table unfolds into ``(parent, value)`` pairs; the distinct pairs of all
+    tables together meet the parent keys in one anti join, so a value that
+    many rows and tables share is looked up once, and the few failing pairs
+    return to their rows by one semi join.  Rule: ``foreign_key:<column>``.
     """
-    pairs = child.select(
-        F.col(key).cast("bigint").alias("row_key"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("bigint").alias("value"))
-                            for c in refs])).alias("_p")
-    ).select("row_key", "_p.column", "_p.value").where(F.col("value").isNotNull())
-    parents = union_all([p.select(F.lit(c).alias("column"), F.col(p.columns[0]).cast("bigint").alias("value"))
-                         for c, p in refs.items()])
-    distinct_pairs = pairs.select("column", "value").distinct()
-    failing = distinct_pairs.join(parents.distinct(), ["column", "value"], "left_anti")
-    return pairs.join(failing, ["column", "value"], "left_semi") \
-        .select("row_key", "column").distinct()
+    checked = [(child, spec) for child, spec in children if spec.references]
+    if not checked:
+        return children[0][0].sparkSession.createDataFrame(
+            [], "table_name string, rule string, row_key bigint")
+    pairs = union_all([
+        child.select(
+            F.lit(spec.name).alias("table_name"),
+            F.col(spec.key).cast("bigint").alias("row_key"),
+            F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.lit(p).alias("parent"),
+                                         F.col(c).cast("bigint").alias("value"))
+                                for c, p in spec.references.items()])).alias("_p"))
+        .select("table_name", "row_key", "_p.column", "_p.parent", "_p.value")
+        for child, spec in checked
+    ]).where(F.col("value").isNotNull())
+    keys = union_all([p.select(F.lit(name).alias("parent"), F.col(p.columns[0]).cast("bigint").alias("value"))
+                      for name, p in parents.items()])
+    failing = (pairs.select("parent", "value").distinct()
+               .join(keys.distinct(), ["parent", "value"], "left_anti"))
+    return (pairs.join(failing, ["parent", "value"], "left_semi")
+            .select("table_name", F.concat(F.lit("foreign_key:"), F.col("column")).alias("rule"), "row_key")
+            .distinct())
 
 
 def check_foreign_key(child: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-    """Non-null references of ``spec``'s checked columns with no parent: rule ``foreign_key:<column>``.
-
-    ``parents`` maps a parent table name to its key frame (one column).
-    """
-    refs = {col: parents[parent] for col, parent in spec.references.items()}
-    if not refs:
-        return child.sparkSession.createDataFrame([], "table_name string, rule string, row_key bigint")
-    missing = missing_references(child, spec.key, refs)
-    return missing.select(F.lit(spec.name).alias("table_name"),
-                          F.concat(F.lit("foreign_key:"), F.col("column")).alias("rule"), "row_key")
+    """:func:`check_foreign_keys` for one table."""
+    return check_foreign_keys([(child, spec)], parents)
 
 
 # E-mail-like part: name characters, '@', domain characters, a dot and 2-4 letters; any case.

@@ -75,7 +75,7 @@ def _parent_keys(wh: Warehouse) -> dict[str, DataFrame]:
 def check_foreign_key(wh: Warehouse) -> DataFrame:
     """Non-null references from the facts to dimensions with no parent row."""
     parents = _parent_keys(wh)
-    return q.union_all([q.check_foreign_key(wh.table(t), SPECS[t], parents) for t in FACT_TABLES])
+    return q.check_foreign_keys([(wh.table(t), SPECS[t]) for t in FACT_TABLES], parents)
 
 
 def check_email(wh: Warehouse) -> DataFrame:
