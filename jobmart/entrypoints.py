@@ -281,6 +281,10 @@ def machine_utilization(spark: SparkSession, root: str) -> DataFrame:
     return sales.machine_utilization(_wh(spark, root))
 
 
+def job_cycle_times(spark: SparkSession, root: str) -> DataFrame:
+    return sales.job_cycle_times(_wh(spark, root))
+
+
 def invoice_aging(spark: SparkSession, root: str) -> DataFrame:
     """Receivables age buckets per customer as of the latest invoice day in the data."""
     wh = _wh(spark, root)

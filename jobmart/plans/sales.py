@@ -265,6 +265,41 @@ def machine_utilization(wh: Warehouse, hours_per_day: int = 8) -> DataFrame:
                     F.try_divide(F.col("machine_hours"), available).alias("utilization")))
 
 
+def job_cycle_times(wh: Warehouse) -> DataFrame:
+    """Per job: first production run, first shipment and first invoice, and business days to each.
+
+    Durations count business days (calendar rows) from the job's contract
+    date; a stage that has not happened, or a date that is not a calendar
+    row, gives null.  Every job is kept.  Re-sent shipment and invoice rows
+    count once.
+
+    Dates are reduced to their minimum per production run, then per job, so
+    each join after the shipment-to-invoice lookup sees one row per run or
+    per job; the calendar ordinals are broadcast once their size is proven.
+    """
+    ships = wh.rows(SHIPMENTS).select("sub_job_id", "invoice_id", "actual_ship_date")
+    lines = wh.rows(INVOICES).select("invoice_id", "invoice_sent_date")
+    per_run = (ships.join(lines, "invoice_id", "left").groupBy("sub_job_id")
+               .agg(F.min("actual_ship_date").alias("_ship"), F.min("invoice_sent_date").alias("_invoice")))
+    runs = wh.table(RUNS).select("sub_job_id", "job_id", "date_prod_begin").where(F.col("job_id").isNotNull())
+    per_job = (runs.join(per_run, "sub_job_id", "left").groupBy("job_id")
+               .agg(F.min("date_prod_begin").alias("first_run_date"),
+                    F.min("_ship").alias("first_ship_date"),
+                    F.min("_invoice").alias("first_invoice_date")))
+    jobs = wh.table(JOBS).select("job_id", "location_id", "contract_date").join(per_job, "job_id", "left")
+    ordinals = calendar_ordinals(wh.table(CALENDAR))
+    stages = {"contract_date": "_c", "first_run_date": "_r", "first_ship_date": "_s",
+              "first_invoice_date": "_i"}
+    for date_col, tag in stages.items():
+        o = ordinals.select(F.col("time_id").alias(f"{tag}_id"), F.col("workday").alias(tag))
+        jobs = jobs.join(o, jobs[date_col] == o[f"{tag}_id"], "left").drop(f"{tag}_id")
+    return jobs.select(
+        "job_id", "location_id", "contract_date", "first_run_date", "first_ship_date", "first_invoice_date",
+        (F.col("_r") - F.col("_c")).cast("bigint").alias("days_to_first_run"),
+        (F.col("_s") - F.col("_c")).cast("bigint").alias("days_to_first_shipment"),
+        (F.col("_i") - F.col("_c")).cast("bigint").alias("days_to_first_invoice"))
+
+
 # Receivables age buckets: (column, first and last whole days past the due
 # date); ``None`` leaves a side open.  A line due on or after the as-of day is
 # not due yet.

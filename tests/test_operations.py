@@ -101,3 +101,31 @@ def test_invoice_aging_buckets_add_up(spark, data_dir):
     df = sales.invoice_aging(wh, sales.latest_invoice_day(wh))
     for r in df.collect():
         assert r.not_due + r.due_1_30 + r.due_31_60 + r.due_61_90 + r.due_over_90 == r.open_amount
+
+
+def test_job_cycle_times(spark):
+    # Made-up jobs on the weekdays of 2021; business day 1 is Fri 1 Jan, so Mon 4 Jan is day 2.
+    jobs = [dict(job_id=j, location_id=1, contract_date=c, unit_price=D("1"), quantity_ordered=1,
+                 sales_agent_id=1, cust_id_ordered_by=1, number_of_subjobs=1, quote_qty=1)
+            for j, c in [(1, 20210104), (2, None), (3, 20210108), (4, 20210109)]]
+    runs = [_run(s, 1, "1", b, b) | {"job_id": j}
+            for s, j, b in [(11, 1, 20210106), (12, 1, 20210105), (31, 3, 20210111), (41, 4, 20210111)]]
+    ships = [dict(job_shipment_id=i, sub_job_id=s, invoice_id=inv, actual_ship_date=d, actual_quantity=1,
+                  requested_quantity=1, requested_ship_date=d, boxes=1, quantity_per_box=1,
+                  cust_id_ship_to=1, location_id=1, sales_class_id=1, shipped_amount=D("1"))
+             for i, s, inv, d in [(1, 11, 100, 20210111), (2, 12, None, 20210108), (2, 12, None, 20210108),
+                                  (3, 31, 999, 20210112)]]
+    lines = [_line(100, 1, "5", 20210215, sent=20210115)]
+    calendar = spark.createDataFrame(calendar_rows(), SPECS["calendar_days"].schema)
+    wh = Warehouse.from_frames(spark, {"work_orders": _frame(spark, "work_orders", jobs),
+                                       "production_runs": _frame(spark, "production_runs", runs),
+                                       "shipments": _frame(spark, "shipments", ships),
+                                       "invoice_lines": _frame(spark, "invoice_lines", lines),
+                                       "calendar_days": calendar})
+    got = sorted(tuple(r) for r in sales.job_cycle_times(wh).collect())
+    assert got == [
+        (1, 1, 20210104, 20210105, 20210108, 20210115, 1, 4, 9),
+        (2, 1, None, None, None, None, None, None, None),
+        (3, 1, 20210108, 20210111, 20210112, None, 1, 2, None),   # its invoice line is missing
+        (4, 1, 20210109, 20210111, None, None, None, None, None),  # contract on a Saturday
+    ]
