@@ -49,7 +49,7 @@ def invoiced_shipments(wh: Warehouse) -> DataFrame:
     An invoice line counts once per shipment that points to it, so a line
     shared by several shipments counts several times.
     """
-    ships = wh.rows(SHIPMENTS).select("sub_job_id", "invoice_id").where(F.col("invoice_id").isNotNull())
+    ships = wh.rows(SHIPMENTS, where=F.col("invoice_id").isNotNull()).select("sub_job_id", "invoice_id")
     lines = wh.rows(INVOICES).select("invoice_id", "invoice_amount", "invoice_quantity")
     return ships.join(lines, "invoice_id").drop("invoice_id")
 

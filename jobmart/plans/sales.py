@@ -126,8 +126,8 @@ def latest_invoice_day(wh: Warehouse) -> int:
 
 def customer_credit_exposure(wh: Warehouse, as_of: int) -> DataFrame:
     """Per customer, invoiced amount sent by ``as_of`` and not yet due, against the credit limit."""
-    lines = (wh.rows(INVOICES)
-             .where((F.col("invoice_sent_date") <= as_of) & (F.col("invoice_due_date") > as_of))
+    open_lines = (F.col("invoice_sent_date") <= as_of) & (F.col("invoice_due_date") > as_of)
+    lines = (wh.rows(INVOICES, where=open_lines)
              .groupBy("cust_key")
              .agg(F.sum("invoice_amount").cast("decimal(38,2)").alias("open_amount")))
     accounts = wh.table(ACCOUNTS).select("cust_key", "credit_limit")
@@ -190,7 +190,7 @@ def job_fulfilment_status(wh: Warehouse) -> DataFrame:
 
 def invoice_shipment_reconciliation(wh: Warehouse) -> DataFrame:
     """Each invoice line's shipped quantity against the shipments pointing to it."""
-    per_invoice = (wh.rows(SHIPMENTS).where(F.col("invoice_id").isNotNull())
+    per_invoice = (wh.rows(SHIPMENTS, where=F.col("invoice_id").isNotNull())
                    .groupBy("invoice_id")
                    .agg(F.count(F.lit(1)).alias("_n"), F.sum("actual_quantity").alias("_q")))
     lines = wh.rows(INVOICES).select("invoice_id", "quantity_shipped")
@@ -323,7 +323,7 @@ def invoice_aging(wh: Warehouse, as_of: int) -> DataFrame:
     partial aggregation collapses a customer holding many lines inside each
     task before the customer exchange.
     """
-    lines = wh.rows(INVOICES).where(F.col("invoice_sent_date") <= F.lit(as_of))
+    lines = wh.rows(INVOICES, where=F.col("invoice_sent_date") <= F.lit(as_of))
     late = F.datediff(date_key_to_date(F.lit(as_of)), date_key_to_date(F.col("invoice_due_date")))
     lines = lines.select("cust_key", "invoice_amount", F.coalesce(late, F.lit(0)).alias("_late"))
     sums = []

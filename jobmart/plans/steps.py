@@ -56,9 +56,9 @@ def filter_rows(wh: Warehouse) -> DataFrame:
 
     A conjunction of a strict ``>`` and an ``=``; a null in either column fails.
     """
-    return (wh.rows(SHIPMENTS)
-            .where((F.col("actual_ship_date") > F.col("requested_ship_date"))
-                   & (F.col("actual_quantity") == F.col("requested_quantity")))
+    late_in_full = ((F.col("actual_ship_date") > F.col("requested_ship_date"))
+                    & (F.col("actual_quantity") == F.col("requested_quantity")))
+    return (wh.rows(SHIPMENTS, where=late_in_full)
             .select("job_shipment_id", "requested_ship_date", "actual_ship_date", "actual_quantity"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators.rows import (
@@ -69,9 +69,20 @@ class Warehouse:
             self._frames[name] = table_scan(self.spark, self.root, name)
         return self._frames[name]
 
-    def rows(self, name: str) -> DataFrame:
-        """The table with re-sent identical copies counted once."""
+    def rows(self, name: str, where: Column | None = None) -> DataFrame:
+        """The table with re-sent identical copies counted once.
+
+        ``where`` is an optional condition on the table's own columns.  It is
+        applied before the copies are removed: copies are identical in every
+        column, so a condition keeps all or none of a set of copies and the
+        result is unchanged, but the filter then reaches the Parquet scan
+        (pushed filters, row-group skipping) and the copy removal shuffles
+        only the rows that pass.  Spark cannot move such a filter below the
+        removal by itself, since it does not know the copies are identical.
+        """
         df = self.table(name)
+        if where is not None:
+            df = df.where(where)
         key = COPY_KEYS.get(name)
         return drop_copies(df, key) if key else df
 

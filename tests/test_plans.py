@@ -12,7 +12,7 @@ REPORTS = [
     "job_profit", "location_profit_rank", "location_margin_rank", "job_margin_percent_rank",
     "top_margin_jobs", "return_quantity_rank", "return_quantity_share", "first_shipment_delay_rank",
     "on_time_rate_rank", "check_foreign_key", "validate_staged_jobs", "top_customers_by_invoice",
-    "job_fulfilment_status",
+    "job_fulfilment_status", "machine_utilization", "invoice_aging", "job_cycle_times",
 ]
 
 
@@ -42,3 +42,15 @@ def test_percent_rank_avoids_the_one_task_window(spark, data_dir, capsys):
 def test_fixed_dimensions_are_broadcast(spark, data_dir, capsys):
     text = plan_text(entrypoints.job_revenue_summary(spark, f"{data_dir}/sf0.001"), capsys)
     assert text.count("BroadcastHashJoin") >= 3
+
+
+def test_row_filters_reach_the_scan_before_copy_removal(spark, data_dir, capsys):
+    text = plan_text(entrypoints.customer_credit_exposure(spark, f"{data_dir}/sf0.001"), capsys)
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert any("LessThanOrEqual(invoice_sent_date" in p and "GreaterThan(invoice_due_date" in p
+               for p in pushed)
+
+
+def test_month_lookup_of_utilization_is_broadcast(spark, data_dir, capsys):
+    text = plan_text(entrypoints.machine_utilization(spark, f"{data_dir}/sf0.001"), capsys)
+    assert "SortMergeJoin" not in text
