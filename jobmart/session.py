@@ -12,13 +12,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning of
-# joins and skewed partitions, and UTC so arrival days are calendar days.
+# joins and skewed partitions, UTC so arrival days are calendar days, and the
+# RocksDB state store, because the streams keep every row id they have seen
+# (re-deliveries have no time bound) and that state grows with the data: it
+# lives on local disk with incremental checkpoints instead of executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
