@@ -17,8 +17,9 @@ from jobmart.functions.measures import (
     safe_ratio,
     top_fraction,
 )
+from jobmart.functions.workdays import calendar_period
 from jobmart.plans.revenue import _jobs_by_month, job_invoiced_totals
-from jobmart.sources.schema import MACHINES, RUNS
+from jobmart.sources.schema import ACCOUNTS, CALENDAR, JOBS, MACHINES, RUNS
 from jobmart.sources.tables import Warehouse
 
 
@@ -96,6 +97,37 @@ def top_margin_jobs(wh: Warehouse, fraction: float = 0.05) -> DataFrame:
     return top_fraction(job_margin_percent_rank(wh), "margin_percent_rank", fraction)
 
 
+def top_customers_by_profit(wh: Warehouse, top: int = 10) -> DataFrame:
+    """The ``top`` ordering customers by profit in each contract year, ties at the cut kept.
+
+    Profit is summed over the customer's jobs that have both invoiced revenue
+    and production cost, as in :func:`job_profit`, by the job's contract year;
+    jobs whose contract date is not a calendar row drop.  ``margin`` is total
+    profit over total invoiced.  Jobs are summed per customer and year first
+    (partial aggregation collapses a customer holding many jobs inside each
+    task), and the rank filter sits directly on the window, so Spark keeps a
+    partial top-k per task before the year exchange instead of sending every
+    customer of a year to one task.  Names come from the customer table,
+    null for an unknown customer.
+    """
+    cost = job_cost_totals(wh).select("job_id", total_cost().alias("total_cost"))
+    revenue = job_invoiced_totals(wh).select("job_id", "invoiced_amount")
+    jobs = wh.table(JOBS).select("job_id", F.col("cust_id_ordered_by").alias("cust_key"), "contract_date")
+    jobs = calendar_period(jobs, wh.dim(CALENDAR), "contract_date", ("time_year",))
+    yearly = (revenue.join(cost, "job_id").join(jobs, "job_id")
+              .groupBy("time_year", "cust_key")
+              .agg(F.sum("invoiced_amount").cast("decimal(38,2)").alias("invoiced_amount"),
+                   F.sum("total_cost").cast("decimal(38,4)").alias("total_cost")))
+    yearly = yearly.withColumn("profit", (F.col("invoiced_amount") - F.col("total_cost")).cast("decimal(38,4)"))
+    ranked = yearly.withColumn("profit_rank", rank_within(["time_year"], "profit"))
+    best = ranked.where(F.col("profit_rank") <= top)
+    names = wh.dim(ACCOUNTS).select("cust_key", "cust_name")
+    return best.join(names, "cust_key", "left").select(
+        "time_year", "cust_key", "cust_name", "invoiced_amount", "total_cost", "profit",
+        safe_ratio("profit", "invoiced_amount", 4).alias("margin"),
+        F.col("profit_rank").cast("bigint").alias("profit_rank"))
+
+
 QUANTILES = [round(i / 100, 2) for i in range(1, 100)]
 
 

@@ -13,6 +13,7 @@ REPORTS = [
     "top_margin_jobs", "return_quantity_rank", "return_quantity_share", "first_shipment_delay_rank",
     "on_time_rate_rank", "check_foreign_key", "validate_staged_jobs", "top_customers_by_invoice",
     "job_fulfilment_status", "machine_utilization", "invoice_aging", "job_cycle_times",
+    "top_customers_by_profit",
 ]
 
 
@@ -54,3 +55,8 @@ def test_row_filters_reach_the_scan_before_copy_removal(spark, data_dir, capsys)
 def test_month_lookup_of_utilization_is_broadcast(spark, data_dir, capsys):
     text = plan_text(entrypoints.machine_utilization(spark, f"{data_dir}/sf0.001"), capsys)
     assert "SortMergeJoin" not in text
+
+
+def test_top_customers_by_profit_keeps_a_partial_top_k(spark, data_dir, capsys):
+    text = plan_text(entrypoints.top_customers_by_profit(spark, f"{data_dir}/sf0.001"), capsys)
+    assert "WindowGroupLimit" in text and "Partial" in text
