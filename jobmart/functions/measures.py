@@ -77,8 +77,8 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", count_col: st
 
     Plan: rows collapse to one row per distinct value with its multiplicity, so
     a value held by many rows costs one row.  The distinct values are cut into
-    value ranges at approximate quantiles (only ``buckets - 1`` numbers reach
-    the driver).  Inside each range a windowed running sum counts the rows
+    value ranges at approximate quantiles of the rows (only ``buckets - 1``
+    numbers reach the driver).  Inside each range a windowed running sum counts the rows
     above a value; a tiny frame of per-range totals adds the rows of all
     higher ranges.  The cut points only balance the work: ties never straddle
     a cut, so the ranks are exact.  Finally every row picks up its value's
@@ -95,7 +95,9 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", count_col: st
     v = F.col(value)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     probs = [i / buckets for i in range(1, buckets)]
-    edges = counts.where(v.isNotNull()).approxQuantile(value, probs, relative_error) if probs else []
+    # Cut points from the rows themselves: a scan of the checkpointed rows, no
+    # shuffle.  A value held by many rows yields repeated cut points, merged below.
+    edges = df.where(v.isNotNull()).approxQuantile(value, probs, relative_error) if probs else []
     edges = sorted(set(e for e in edges if e is not None))
     if edges:
         above = F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: v < e))
