@@ -129,3 +129,19 @@ def test_job_cycle_times(spark):
         (3, 1, 20210108, 20210111, 20210112, None, 1, 2, None),   # its invoice line is missing
         (4, 1, 20210109, 20210111, None, None, None, None, None),  # contract on a Saturday
     ]
+
+
+def test_row_condition_before_copy_removal_equals_after(spark, data_dir):
+    # The odd copy of the tables holds re-sent rows, repeated keys and nulls.
+    from pathlib import Path
+
+    from pyspark.sql import functions as F
+    root = f"{data_dir}/odd" if Path(f"{data_dir}/odd").exists() else f"{Path(data_dir).parent}/odd"
+    wh = Warehouse(spark, root)
+    cases = [("shipments", F.col("invoice_id").isNotNull()),
+             ("shipments", F.col("actual_ship_date") > F.col("requested_ship_date")),
+             ("invoice_lines", (F.col("invoice_sent_date") <= 20180101) & (F.col("invoice_due_date") > 20180101))]
+    for name, cond in cases:
+        before = sorted(map(tuple, wh.rows(name, where=cond).collect()), key=repr)
+        after = sorted(map(tuple, wh.rows(name).where(cond).collect()), key=repr)
+        assert before == after and before
