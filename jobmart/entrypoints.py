@@ -285,6 +285,12 @@ def machine_utilization(spark: SparkSession, root: str) -> DataFrame:
     return sales.machine_utilization(_wh(spark, root))
 
 
+def order_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Order backlog per location and class as of the latest ship date in the data."""
+    wh = _wh(spark, root)
+    return sales.order_backlog(wh, sales.latest_ship_day(wh))
+
+
 def job_cycle_times(spark: SparkSession, root: str) -> DataFrame:
     return sales.job_cycle_times(_wh(spark, root))
 

@@ -300,6 +300,40 @@ def job_cycle_times(wh: Warehouse) -> DataFrame:
         (F.col("_i") - F.col("_c")).cast("bigint").alias("days_to_first_invoice"))
 
 
+def latest_ship_day(wh: Warehouse) -> int:
+    """The most recent actual ship date: the natural 'as of' day for the order backlog."""
+    return wh.table(SHIPMENTS).agg(F.max("actual_ship_date")).first()[0]
+
+
+def order_backlog(wh: Warehouse, as_of: int) -> DataFrame:
+    """Units and amount ordered but not yet shipped on ``as_of``, per location and class.
+
+    A job counts when its contract date is on or before ``as_of``.  Its
+    backlog is the ordered quantity minus the units of its distinct shipments
+    that left on or before ``as_of`` (through its production runs), never
+    below zero; the amount is backlog units x unit price, exact.
+    ``open_jobs`` counts jobs with a positive backlog.  Null locations and
+    classes form their own groups.
+
+    The ship-date condition is applied before re-sent copies are removed, so
+    it reaches the scan; shipped units are summed per run and then per job,
+    so each join sees one row per run or per job.
+    """
+    ships = wh.rows(SHIPMENTS, where=F.col("actual_ship_date") <= F.lit(as_of))
+    per_run = ships.groupBy("sub_job_id").agg(F.sum("actual_quantity").alias("_q"))
+    runs = wh.table(RUNS).select("sub_job_id", "job_id").where(F.col("job_id").isNotNull())
+    per_job = per_run.join(runs, "sub_job_id").groupBy("job_id").agg(F.sum("_q").alias("_shipped"))
+    jobs = (wh.table(JOBS).where(F.col("contract_date") <= F.lit(as_of))
+            .select("job_id", "location_id", "sales_class_id", "quantity_ordered", "unit_price"))
+    open_units = F.greatest(F.col("quantity_ordered") - F.coalesce(F.col("_shipped"), F.lit(0)), F.lit(0))
+    per_job = jobs.join(per_job, "job_id", "left").withColumn("_open", open_units)
+    return (per_job.groupBy("location_id", "sales_class_id")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("contracted_jobs"),
+                 F.count_if(F.col("_open") > 0).cast("bigint").alias("open_jobs"),
+                 F.sum("_open").cast("bigint").alias("backlog_units"),
+                 F.sum(F.col("_open") * F.col("unit_price")).cast("decimal(38,2)").alias("backlog_amount")))
+
+
 # Receivables age buckets: (column, first and last whole days past the due
 # date); ``None`` leaves a side open.  A line due on or after the as-of day is
 # not due yet.

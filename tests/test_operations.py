@@ -145,3 +145,26 @@ def test_row_condition_before_copy_removal_equals_after(spark, data_dir):
         before = sorted(map(tuple, wh.rows(name, where=cond).collect()), key=repr)
         after = sorted(map(tuple, wh.rows(name).where(cond).collect()), key=repr)
         assert before == after and before
+
+
+def test_order_backlog(spark):
+    # Made-up jobs, runs and shipments, as of 10 January 2021.
+    jobs = [dict(job_id=j, location_id=loc, sales_class_id=1, contract_date=c, unit_price=D(p),
+                 quantity_ordered=q, sales_agent_id=1, cust_id_ordered_by=1, number_of_subjobs=1, quote_qty=q)
+            for j, loc, c, p, q in [(1, 1, 20210104, "2.50", 100),   # 60 shipped by the day, 30 after
+                                    (2, 1, 20210105, "1.00", 10),    # over-shipped: no backlog
+                                    (3, 1, 20210106, "3.00", 7),     # no runs, nothing shipped
+                                    (4, 1, 20210111, "9.00", 50),    # contracted after the as-of day
+                                    (5, 2, 20210104, "1.00", 5)]]
+    runs = [_run(s, 1, "1", 20210104, 20210104) | {"job_id": j}
+            for s, j in [(11, 1), (12, 1), (21, 2), (51, 5)]]
+    ships = [dict(job_shipment_id=i, sub_job_id=s, actual_ship_date=d, actual_quantity=q, requested_quantity=q,
+                  requested_ship_date=d, boxes=1, quantity_per_box=1, cust_id_ship_to=1, location_id=1,
+                  sales_class_id=1, shipped_amount=D("1"))
+             for i, s, d, q in [(1, 11, 20210108, 40), (2, 12, 20210110, 20), (2, 12, 20210110, 20),
+                                (3, 12, 20210112, 30), (4, 21, 20210107, 12), (5, 51, 20210108, 5)]]
+    wh = Warehouse.from_frames(spark, {"work_orders": _frame(spark, "work_orders", jobs),
+                                       "production_runs": _frame(spark, "production_runs", runs),
+                                       "shipments": _frame(spark, "shipments", ships)})
+    got = sorted(tuple(r) for r in sales.order_backlog(wh, 20210110).collect())
+    assert got == [(1, 1, 3, 2, 47, D("121.00")), (2, 1, 1, 0, 0, D("0.00"))]

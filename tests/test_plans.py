@@ -13,7 +13,7 @@ REPORTS = [
     "top_margin_jobs", "return_quantity_rank", "return_quantity_share", "first_shipment_delay_rank",
     "on_time_rate_rank", "check_foreign_key", "validate_staged_jobs", "top_customers_by_invoice",
     "job_fulfilment_status", "machine_utilization", "invoice_aging", "job_cycle_times",
-    "top_customers_by_profit",
+    "top_customers_by_profit", "order_backlog",
 ]
 
 
