@@ -15,7 +15,6 @@ already committed is not written again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobmart.plans.load import (
     LOADED_COLUMNS,
