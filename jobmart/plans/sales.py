@@ -252,11 +252,14 @@ def machine_utilization(wh: Warehouse, hours_per_day: int = 8) -> DataFrame:
         F.explode(F.sequence(F.least("_b_m", "_e_m"), F.greatest("_b_m", "_e_m"))).alias("_month"))
     overlap = (F.least(F.col("_hi"), F.col("_last")) - F.greatest(F.col("_lo"), F.col("_first"))
                + F.lit(1))
-    share = (F.col("machine_hours").cast("double") * overlap.cast("double")
-             / (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double"))
+    # Each run's share is an exact decimal quotient (13 places, rounded per
+    # row), so the monthly sum is exact and does not depend on the order in
+    # which partitions add up; it becomes a double only at the end.
+    share = ((F.col("machine_hours") * overlap).cast("decimal(18,2)")
+             / (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("decimal(10,0)"))
     monthly = (runs.join(months, "_month")
                .groupBy("machine_type_id", "time_year", "time_month", "business_days")
-               .agg(F.sum(share).alias("machine_hours")))
+               .agg(F.sum(share).cast("double").alias("machine_hours")))
     machines = wh.dim(MACHINES).select("machine_type_id", "number_of_machines")
     available = (F.col("number_of_machines") * F.col("business_days") * F.lit(hours_per_day)).cast("double")
     return (monthly.join(machines, "machine_type_id")
