@@ -138,6 +138,11 @@ def check_staged_jobs(wh: Warehouse, claim_order=("change_id",)) -> DataFrame:
     dates_ok = ((F.col("contract_status") == "ok") & (F.col("promised_status") == "ok")
                 & (F.col("ship_by_status") == "ok"))
     staged = staged.withColumn("_other", F.array_compact(F.array(*_rules_except_claims(dates_ok))))
+    if not staged.isStreaming and staged.sparkSession.sparkContext.getCheckpointDir():
+        # The checked rows feed both the per-lead claim totals and the final
+        # decision; a reliable checkpoint computes the lookups once and cuts
+        # their lineage.
+        staged = staged.checkpoint()
     rank = F.struct(*[F.col(c) for c in claim_order])
     claims = (staged.where(F.col("_lead_parent").isNotNull())
               .groupBy(F.col("lead_id").alias("_claim_lead"))
