@@ -165,22 +165,24 @@ def job_fulfilment_status(wh: Warehouse) -> DataFrame:
     """Per job: units ordered, produced, shipped and invoiced, and shipments not yet invoiced.
 
     An invoice line reached by several of a job's shipments counts once for
-    that job.
+    that job.  Shipments are read once: they are summed per production run
+    and invoice, then per job and invoice (partial aggregation collapses a
+    run or invoice holding many shipments inside each task), and only those
+    pairs meet the invoice lines.
     """
     runs = wh.table(RUNS).select("sub_job_id", "job_id", "quantity_produced")
     produced = runs.groupBy("job_id").agg(F.sum("quantity_produced").alias("_produced"))
-    ships = (wh.rows(SHIPMENTS).select("sub_job_id", "actual_quantity", "invoice_id")
-             .join(runs.select("sub_job_id", "job_id"), "sub_job_id"))
-    shipped = ships.groupBy("job_id").agg(
-        F.sum("actual_quantity").alias("_shipped"),
-        F.count_if(F.col("invoice_id").isNull()).alias("_uninvoiced"))
+    per_run = (wh.rows(SHIPMENTS).groupBy("sub_job_id", "invoice_id")
+               .agg(F.sum("actual_quantity").alias("_q"), F.count(F.lit(1)).alias("_n")))
+    per_pair = (per_run.join(runs.select("sub_job_id", "job_id"), "sub_job_id")
+                .groupBy("job_id", "invoice_id").agg(F.sum("_q").alias("_q"), F.sum("_n").alias("_n")))
     lines = wh.rows(INVOICES).select("invoice_id", "invoice_quantity")
-    invoiced = (ships.where(F.col("invoice_id").isNotNull()).select("job_id", "invoice_id").distinct()
-                .join(lines, "invoice_id").groupBy("job_id")
-                .agg(F.sum("invoice_quantity").alias("_invoiced")))
+    per_job = (per_pair.join(lines, "invoice_id", "left").groupBy("job_id")
+               .agg(F.sum("_q").alias("_shipped"),
+                    F.sum(F.when(F.col("invoice_id").isNull(), F.col("_n"))).alias("_uninvoiced"),
+                    F.sum("invoice_quantity").alias("_invoiced")))
     jobs = wh.table(JOBS).select("job_id", "quantity_ordered")
-    return (jobs.join(produced, "job_id", "left").join(shipped, "job_id", "left")
-            .join(invoiced, "job_id", "left")
+    return (jobs.join(produced, "job_id", "left").join(per_job, "job_id", "left")
             .select("job_id", "quantity_ordered",
                     F.coalesce("_produced", F.lit(0)).cast("bigint").alias("produced_qty"),
                     F.coalesce("_shipped", F.lit(0)).cast("bigint").alias("shipped_qty"),
