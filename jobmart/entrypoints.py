@@ -291,6 +291,10 @@ def order_backlog(spark: SparkSession, root: str) -> DataFrame:
     return sales.order_backlog(wh, sales.latest_ship_day(wh))
 
 
+def customer_on_time_rate(spark: SparkSession, root: str) -> DataFrame:
+    return sales.customer_on_time_rate(_wh(spark, root))
+
+
 def job_cycle_times(spark: SparkSession, root: str) -> DataFrame:
     return sales.job_cycle_times(_wh(spark, root))
 

@@ -414,6 +414,30 @@ def customer_name_duplicates(wh: Warehouse) -> DataFrame:
     return forms.join(groups, "name_form").select("cust_key", "group_key", "name_form")
 
 
+def customer_on_time_rate(wh: Warehouse) -> DataFrame:
+    """Per ship-to customer and ship year: shipments and units, those leaving on time, and the rate.
+
+    A shipment is on time when it left on or before its requested date; a
+    null date is not on time.  Re-sent shipment rows count once, and
+    shipments whose ship date is not a calendar row drop.  The year comes
+    from the broadcast calendar inside the scan's stage, and partial
+    aggregation collapses a customer holding many shipments inside each task
+    before the customer exchange.  ``on_time_rate`` is on-time over all
+    shipments.
+    """
+    ships = wh.rows(SHIPMENTS).select("cust_id_ship_to", "actual_ship_date", "requested_ship_date",
+                                      "actual_quantity")
+    ships = calendar_period(ships, wh.dim(CALENDAR), "actual_ship_date", ("time_year",))
+    on_time = F.coalesce(F.col("actual_ship_date") <= F.col("requested_ship_date"), F.lit(False))
+    yearly = (ships.groupBy(F.col("cust_id_ship_to").alias("cust_key"), "time_year")
+              .agg(F.count(F.lit(1)).cast("bigint").alias("shipments"),
+                   F.count_if(on_time).cast("bigint").alias("on_time_shipments"),
+                   F.sum("actual_quantity").cast("bigint").alias("shipped_units"),
+                   F.sum(F.when(on_time, F.col("actual_quantity")).otherwise(F.lit(0)))
+                   .cast("bigint").alias("on_time_units")))
+    return yearly.withColumn("on_time_rate", safe_ratio("on_time_shipments", "shipments"))
+
+
 def shipment_fill_rate(wh: Warehouse) -> DataFrame:
     """Requested and shipped units per location and ship month, fill rate and short shipments.
 

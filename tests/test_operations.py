@@ -168,3 +168,21 @@ def test_order_backlog(spark):
                                        "shipments": _frame(spark, "shipments", ships)})
     got = sorted(tuple(r) for r in sales.order_backlog(wh, 20210110).collect())
     assert got == [(1, 1, 3, 2, 47, D("121.00")), (2, 1, 1, 0, 0, D("0.00"))]
+
+
+def test_customer_on_time_rate(spark):
+    # Made-up shipments on the weekdays of 2021.
+    ships = [dict(job_shipment_id=i, sub_job_id=1, cust_id_ship_to=c, actual_ship_date=a, requested_ship_date=r,
+                  actual_quantity=q, requested_quantity=q, boxes=1, quantity_per_box=1, location_id=1,
+                  sales_class_id=1, shipped_amount=D("1"))
+             for i, c, a, r, q in [(1, 1, 20210105, 20210105, 10),   # on the requested day
+                                   (2, 1, 20210106, 20210105, 5),    # a day late
+                                   (2, 1, 20210106, 20210105, 5),    # re-sent copy
+                                   (3, 1, 20210104, 20210108, 3),    # early
+                                   (4, 2, 20210109, 20210111, 9),    # Saturday, not a calendar row
+                                   (5, 2, 20210111, None, 7)]]       # no requested date
+    calendar = spark.createDataFrame(calendar_rows(), SPECS["calendar_days"].schema)
+    wh = Warehouse.from_frames(spark, {"shipments": _frame(spark, "shipments", ships),
+                                       "calendar_days": calendar})
+    got = sorted(tuple(r) for r in sales.customer_on_time_rate(wh).collect())
+    assert got == [(1, 2021, 3, 2, 18, 13, 2 / 3), (2, 2021, 1, 0, 7, 0, 0.0)]
