@@ -70,6 +70,10 @@ def job_profit(spark: SparkSession, root: str) -> DataFrame:
     return profit.job_profit(_wh(spark, root))
 
 
+def class_profit_rank(spark: SparkSession, root: str) -> DataFrame:
+    return profit.class_profit_rank(_wh(spark, root))
+
+
 def top_customers_by_profit(spark: SparkSession, root: str) -> DataFrame:
     return profit.top_customers_by_profit(_wh(spark, root))
 

@@ -19,7 +19,7 @@ from jobmart.functions.measures import (
 )
 from jobmart.functions.workdays import calendar_period
 from jobmart.plans.revenue import _jobs_by_month, job_invoiced_totals
-from jobmart.sources.schema import ACCOUNTS, CALENDAR, JOBS, MACHINES, RUNS
+from jobmart.sources.schema import ACCOUNTS, CALENDAR, CLASSES, JOBS, MACHINES, RUNS
 from jobmart.sources.tables import Warehouse
 
 
@@ -97,6 +97,31 @@ def top_margin_jobs(wh: Warehouse, fraction: float = 0.05) -> DataFrame:
     return top_fraction(job_margin_percent_rank(wh), "margin_percent_rank", fraction)
 
 
+def class_profit_rank(wh: Warehouse) -> DataFrame:
+    """Annual profit and margin per product class of the job, each ranked high to low within the year.
+
+    Jobs need both invoiced revenue and production cost, as in
+    :func:`job_profit`; the class and contract year are the job's, and jobs
+    whose class or contract date is unknown drop.  ``margin`` is total profit
+    over total invoiced.  Jobs are summed to class and year before ranking,
+    so each year's window holds one row per class.
+    """
+    cost = job_cost_totals(wh).select("job_id", total_cost().alias("total_cost"))
+    revenue = job_invoiced_totals(wh).select("job_id", "invoiced_amount")
+    jobs = wh.table(JOBS).select("job_id", "sales_class_id", "contract_date")
+    jobs = jobs.join(wh.dim(CLASSES).select("sales_class_id", "sales_class_desc"), "sales_class_id")
+    jobs = calendar_period(jobs, wh.dim(CALENDAR), "contract_date", ("time_year",))
+    yearly = (revenue.join(cost, "job_id").join(jobs, "job_id")
+              .groupBy("sales_class_id", "sales_class_desc", "time_year")
+              .agg(F.sum("invoiced_amount").cast("decimal(38,2)").alias("invoiced_amount"),
+                   F.sum(F.col("invoiced_amount") - F.col("total_cost")).cast("decimal(38,4)").alias("profit")))
+    yearly = yearly.withColumn("margin", safe_ratio("profit", "invoiced_amount", 4))
+    return yearly.select(
+        "sales_class_id", "sales_class_desc", "time_year", "invoiced_amount", "profit", "margin",
+        rank_within(["time_year"], "profit").cast("bigint").alias("profit_rank"),
+        rank_within(["time_year"], "margin").cast("bigint").alias("margin_rank"))
+
+
 def top_customers_by_profit(wh: Warehouse, top: int = 10) -> DataFrame:
     """The ``top`` ordering customers by profit in each contract year, ties at the cut kept.
 

@@ -14,7 +14,7 @@ REPORTS = [
     "on_time_rate_rank", "check_foreign_key", "validate_staged_jobs", "top_customers_by_invoice",
     "job_fulfilment_status", "machine_utilization", "invoice_aging", "job_cycle_times",
     "top_customers_by_profit", "order_backlog",
-    "customer_on_time_rate",
+    "customer_on_time_rate", "class_profit_rank",
 ]
 
 

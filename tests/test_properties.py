@@ -35,7 +35,7 @@ def test_last_year_to_date_equals_annual_total(wh):
 
 @pytest.mark.parametrize("report", [profit.job_margin_percent_rank, returns.returns_summary,
                                     revenue.invoice_revenue_summary, sales.machine_utilization,
-                                    sales.job_cycle_times, profit.top_customers_by_profit,
+                                    sales.job_cycle_times, profit.top_customers_by_profit, profit.class_profit_rank,
                                     lambda wh: sales.order_backlog(wh, sales.latest_ship_day(wh)),
                                     lambda wh: sales.invoice_aging(wh, sales.latest_invoice_day(wh))])
 def test_results_do_not_depend_on_partition_count(spark, wh, report):
