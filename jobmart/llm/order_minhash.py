@@ -27,10 +27,15 @@ PARTS = 4
 
 
 def _word_runs(text: Column) -> Column:
-    """Array of structs of ``WORDS`` successive words; fewer words are one run, none give an empty array."""
+    """Array of structs of ``WORDS`` successive words, after a first entry without words.
+
+    Fewer words are one run; a text without words has the first entry only.
+    """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), f"[{BLANKS}]+"), lambda w: w != "")
     runs = F.greatest(F.size(words) - (WORDS - 1), F.least(F.size(words), F.lit(1)))
-    return F.arrays_zip(*[F.slice(words, i + 1, runs).alias(f"w{i}") for i in range(WORDS)])
+    names = [f"w{i}" for i in range(WORDS)]
+    return F.concat(F.array(F.struct(*[F.lit(None).cast("string").alias(n) for n in names])),
+                    F.arrays_zip(*[F.slice(words, i + 1, runs).alias(n) for i, n in enumerate(names)]))
 
 
 def _signatures(firsts: Column) -> Column:
@@ -50,29 +55,32 @@ def _signatures(firsts: Column) -> Column:
     return F.concat(F.flatten(runs), F.array_repeat(pair(F.lit(0)), rest.cast("int")))
 
 
-def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys`` and ``signatures`` (an array of ``SIGNATURES`` integers) of every whole ``text``.
+def fingerprints(texts: DataFrame, keys: list[str], note: str | None = None, dealt: bool = False) -> DataFrame:
+    """``keys``, ``note`` and ``signatures`` (an array of ``SIGNATURES`` integers) of every whole ``text``.
 
-    ``keys`` name the columns that identify a row and deal the texts out; the
-    k-mers of a text never leave its task.  Repeated keys are allowed: every
-    row has its own result.  Null and blank texts have signatures of zeros.
-    Other columns are ignored, and an empty input gives an empty result.
+    ``keys`` name the columns that identify a text; the k-mers of rows with
+    equal keys count as those of one text.  ``note`` names a string column to
+    keep.  Texts are dealt out by their keys, and their k-mers never leave the
+    task; pass ``dealt`` when a join on one of the keys has done that already.
+    Null and blank texts have signatures of zeros.  Other columns are ignored,
+    and an empty input gives an empty result.
     """
-    rows = (texts.select(*keys, "text").repartition(*keys)
-            .withColumn("_row", F.monotonically_increasing_id()))
-    own = [*keys, "_row"]
-    runs = (rows.select(*own, F.posexplode_outer(_word_runs(F.col("text"))).alias("_place", "_run"))
-            .select(*own, "_place", F.when(F.col("_run").isNotNull(), F.xxhash64(
-                *[F.col("_run")[f"w{i}"] for i in range(WORDS)])).alias("_run")))
+    rows = texts if dealt else texts.repartition(*keys)
+    runs = rows.select(*keys, (F.col(note) if note else F.lit(None).cast("string")).alias("_note"),
+                       F.posexplode(_word_runs(F.col("text"))).alias("_place", "_run"))
+    # Only a text's first entry, which has no words, carries the note.
+    runs = runs.select(*keys, "_place", F.when(F.col("_place") == 0, F.col("_note")).alias("_note"),
+                       F.when(F.col("_place") > 0, F.xxhash64(*[F.col("_run")[f"w{i}"] for i in range(WORDS)])).alias("_run"))
     # The run's hash leads the sort, as most rows differ there already.
-    repeat = F.row_number().over(Window.partitionBy("_run", *own).orderBy("_place"))
-    kmers = runs.select(*own, "_place", F.when(F.col("_run").isNotNull(), F.xxhash64("_run", repeat)).alias("_hash"))
+    repeat = F.row_number().over(Window.partitionBy("_run", *keys).orderBy("_place"))
+    kmers = runs.withColumn("_hash", F.when(F.col("_run").isNotNull(), F.xxhash64("_run", repeat)))
     part = F.shiftrightunsigned("_hash", 64 - (SIGNATURES * PARTS - 1).bit_length()).cast("int")
-    firsts = (kmers.withColumn("_part", part).groupBy(*own, "_part")
+    firsts = (kmers.withColumn("_part", part).groupBy(*keys, "_part", "_note")
               .agg(F.min("_hash").alias("hash"), F.min_by("_place", "_hash").alias("place")))
     entry = F.when(F.col("_part").isNotNull(), F.struct(F.col("_part").alias("part"), "hash", "place"))
-    return (firsts.groupBy(*own).agg(F.sort_array(F.collect_list(entry)).alias("_firsts"))
-            .select(*keys, F.when(F.size("_firsts") > 0, _signatures(F.col("_firsts")))
+    return (firsts.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_firsts"), F.max("_note").alias("_note"))
+            .select(*keys, *([F.col("_note").alias(note)] if note else []),
+                    F.when(F.size("_firsts") > 0, _signatures(F.col("_firsts")))
                     .otherwise(F.array_repeat(F.lit(0), SIGNATURES)).alias("signatures")))
 
 
