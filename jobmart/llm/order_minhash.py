@@ -31,7 +31,8 @@ def _word_runs(text: Column) -> Column:
 
     Fewer words are one run; a text without words has the first entry only.
     """
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), f"[{BLANKS}]+"), lambda w: w != "")
+    text = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\u000b\f\r"))
+    words = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, f"[{BLANKS}]+"))
     runs = F.greatest(F.size(words) - (WORDS - 1), F.least(F.size(words), F.lit(1)))
     names = [f"w{i}" for i in range(WORDS)]
     return F.concat(F.array(F.struct(*[F.lit(None).cast("string").alias(n) for n in names])),
