@@ -85,10 +85,10 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, landmarks: int = LANDMARKS) -
     rows = sorted(by_class(known, "lang", F.col("text"), sample)
                   .mapInArrow(pack, "lang string, grams binary").distinct().collect())
     languages = sorted({r.lang for r in rows})
-    packed = np.array([np.frombuffer(r.grams, np.uint8) for r in rows]).reshape(len(rows), -1)
-    order = np.random.default_rng(0).permutation(len(rows))
     if not languages:
-        return LanguageModel([], packed, np.zeros((0, 0), np.float32))
+        return LanguageModel([], np.zeros((0, 0), np.uint8), np.zeros((0, 0), np.float32))
+    packed = np.array([np.frombuffer(r.grams, np.uint8) for r in rows])
+    order = np.random.default_rng(0).permutation(len(rows))
     marks = packed[order[:landmarks]]
     full = np.unpackbits(marks, axis=1).astype(np.float32)
     similar = np.concatenate([_kernel(np.unpackbits(packed[i:i + _ROWS], axis=1), full)
