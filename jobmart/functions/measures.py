@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmart.operators.keys import range_edges, with_range
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -68,7 +70,7 @@ def ratio_to_report(value, by) -> Column:
 
 
 def global_rank(df: DataFrame, value: str, rank_col: str = "rank", count_col: str = "rows",
-                buckets: int | None = None, relative_error: float = 0.001) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Attach the descending rank of ``value`` over all rows, without a one-task window.
 
     ``rank`` = 1 + the number of rows with a strictly greater value; null values
@@ -94,16 +96,8 @@ def global_rank(df: DataFrame, value: str, rank_col: str = "rank", count_col: st
         df = df.checkpoint()
     v = F.col(value)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
-    probs = [i / buckets for i in range(1, buckets)]
-    # Cut points from the rows themselves: a scan of the checkpointed rows, no
-    # shuffle.  A value held by many rows yields repeated cut points, merged below.
-    edges = df.where(v.isNotNull()).approxQuantile(value, probs, relative_error) if probs else []
-    edges = sorted(set(e for e in edges if e is not None))
-    if edges:
-        above = F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: v < e))
-    else:
-        above = F.lit(0)
-    counts = counts.withColumn("_b", F.when(v.isNull(), F.lit(len(edges) + 1)).otherwise(above))
+    # Cut points from the rows themselves: a scan of the checkpointed rows, no shuffle.
+    counts = with_range(counts, value, range_edges(df, value, buckets), "_b", descending=True)
     totals = counts.groupBy("_b").agg(F.sum("_cnt").alias("_bcnt"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -65,8 +65,8 @@ def month_bounds(calendar: DataFrame) -> DataFrame:
 
 
 def date_key_to_date(col):
-    """A ``yyyymmdd`` integer key as a date; null when it names no real date."""
-    return F.try_to_date(F.lpad(col.cast("string"), 8, "0"), "yyyyMMdd")
+    """A ``yyyymmdd`` integer key as a date; null when it names no real date or has not eight digits."""
+    return F.when(col.between(10000101, 99991231), F.try_to_date(col.cast("string"), "yyyyMMdd"))
 
 
 def build_calendar(date_keys: DataFrame, holidays: DataFrame | None = None) -> DataFrame:

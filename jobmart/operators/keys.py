@@ -11,31 +11,38 @@ numbering is the same however the input is partitioned.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def range_edges(df: DataFrame, col: str, buckets: int, relative_error: float = 0.001) -> list:
-    """Sorted distinct cut points splitting the non-null values of ``col`` into ~``buckets`` ranges."""
+def range_edges(df: DataFrame, col: str, buckets: int) -> list:
+    """Sorted distinct cut points splitting the non-null values of ``col`` into ~``buckets`` ranges.
+
+    The error of the quantiles is a quarter of a range, so more ranges are finer ones.
+    """
     if buckets <= 1:
         return []
+    relative_error = 0.25 / buckets
     probs = [i / buckets for i in range(1, buckets)]
     edges = df.where(F.col(col).isNotNull()).approxQuantile(col, probs, relative_error)
     return sorted(set(e for e in edges if e is not None))
 
 
-def range_bucket(value: Column, edges: list, descending: bool = False) -> Column:
-    """Index of the value range holding ``value``; nulls get the last index.
+def with_range(df: DataFrame, col: str, edges: list, out: str, descending: bool = False) -> DataFrame:
+    """Attach ``out``, the index of the value range holding ``col``, found by binary search.
 
-    Equal values always share a range.
+    Equal values always share a range.  Nulls get an index after all others.
     """
-    if not edges:
-        inner = F.lit(0)
-    elif descending:
-        inner = F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: value < e))
-    else:
-        inner = F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: value > e))
-    return F.when(value.isNull(), F.lit(len(edges) + 1)).otherwise(inner)
+    place = F.lit(0.0)
+    if edges:
+        splits = [float("-inf"), *map(float, edges), float("inf")]
+        df = (df.withColumn("_range_value", F.col(col).cast("double")))
+        df = Bucketizer(splits=splits, inputCol="_range_value", outputCol="_range_place",
+                        handleInvalid="keep").transform(df)
+        place = len(edges) - F.col("_range_place") if descending else F.col("_range_place")
+    return (df.withColumn(out, F.when(F.col(col).isNull(), F.lit(len(edges) + 1)).otherwise(place.cast("int")))
+            .drop("_range_value", "_range_place"))
 
 
 def _default_buckets(df: DataFrame) -> int:
@@ -52,7 +59,7 @@ def number_rows(df: DataFrame, order: list[str], out: str, start=0,
     """
     buckets = buckets or _default_buckets(df)
     edges = range_edges(df, order[0], buckets)
-    b = df.withColumn("_rb", range_bucket(F.col(order[0]), edges))
+    b = with_range(df, order[0], edges, "_rb")
     counts = b.groupBy("_rb").agg(F.count(F.lit(1)).alias("_rc"))
     offsets = counts.select(
         "_rb",

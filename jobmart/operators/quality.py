@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.operators.rows import BROADCAST_ROW_LIMIT, row_count_at_most
 from jobmart.sources.schema import TableSpec
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
@@ -77,31 +78,43 @@ def check_foreign_keys(children: list[tuple[DataFrame, TableSpec]],
 
     ``children`` pairs each table's rows with its spec, whose ``references``
     map a checked column to a parent table; ``parents`` maps a parent table
-    name to a one-column frame of its keys.  Every checked column of every
-    table unfolds into ``(parent, value)`` pairs; the distinct pairs of all
-    tables together meet the parent keys in one anti join, so a value that
-    many rows and tables share is looked up once, and the few failing pairs
-    return to their rows by one semi join.  Rule: ``foreign_key:<column>``.
+    name to a one-column frame of its keys.  Parents within the broadcast bound
+    are looked up inside the scan, so their references are never shuffled.  For
+    larger parents the distinct ``(parent, value)`` pairs of all tables meet the
+    keys in one anti join, so a value that many rows share is looked up once, and
+    the few failing pairs return to their rows.  Rule: ``foreign_key:<column>``.
     """
     checked = [(child, spec) for child, spec in children if spec.references]
     if not checked:
         return children[0][0].sparkSession.createDataFrame(
             [], "table_name string, rule string, row_key bigint")
-    pairs = union_all([
-        child.select(
-            F.lit(spec.name).alias("table_name"),
-            F.col(spec.key).cast("bigint").alias("row_key"),
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.lit(p).alias("parent"),
-                                         F.col(c).cast("bigint").alias("value"))
-                                for c, p in spec.references.items()])).alias("_p"))
-        .select("table_name", "row_key", "_p.column", "_p.parent", "_p.value")
-        for child, spec in checked
-    ]).where(F.col("value").isNotNull())
-    keys = union_all([p.select(F.lit(name).alias("parent"), F.col(p.columns[0]).cast("bigint").alias("value"))
-                      for name, p in parents.items()])
-    failing = (pairs.select("parent", "value").distinct()
-               .join(keys.distinct(), ["parent", "value"], "left_anti"))
-    return (pairs.join(failing, ["parent", "value"], "left_semi")
+    small = {name for name, keys in parents.items() if row_count_at_most(keys, BROADCAST_ROW_LIMIT)}
+
+    def pairs(names: set[str]) -> DataFrame | None:
+        """References to the named parents, one row each."""
+        frames = []
+        for child, spec in checked:
+            refs = [F.struct(F.lit(c).alias("column"), F.lit(p).alias("parent"), F.col(c).cast("bigint").alias("value"))
+                    for c, p in spec.references.items() if p in names]
+            if refs:
+                frames.append(child.select(F.lit(spec.name).alias("table_name"),
+                                           F.col(spec.key).cast("bigint").alias("row_key"),
+                                           F.explode(F.array(*refs)).alias("_p"))
+                              .select("table_name", "row_key", "_p.*").where(F.col("value").isNotNull()))
+        return union_all(frames) if frames else None
+
+    def keys(names: set[str]) -> DataFrame:
+        return union_all([parents[n].select(F.lit(n).alias("parent"), F.col(parents[n].columns[0]).cast("bigint").alias("value"))
+                          for n in sorted(names)]).distinct()
+
+    on, found = ["parent", "value"], []
+    if (near := pairs(small)) is not None:
+        found.append(near.join(F.broadcast(keys(small)), on, "left_anti"))
+    large = set(parents) - small
+    if (far := pairs(large)) is not None:
+        failing = far.select(*on).distinct().join(keys(large), on, "left_anti")
+        found.append(far.join(failing, on, "left_semi"))
+    return (union_all(found)
             .select("table_name", F.concat(F.lit("foreign_key:"), F.col("column")).alias("rule"), "row_key")
             .distinct())
 

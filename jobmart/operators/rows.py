@@ -13,8 +13,12 @@ BROADCAST_ROW_LIMIT = 250_000
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows.
+
+    A plain count merges one number per task; a limit first would send its
+    rows to a single task.
+    """
+    return df.count() <= limit
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -49,12 +53,16 @@ def broadcast_table_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(df) if table_is_small(df, limit) else df
 
 
-def drop_copies(df: DataFrame, key: str) -> DataFrame:
+def drop_copies(df: DataFrame, key: str, by: str | None = None) -> DataFrame:
     """Keep one row of each set of identical re-sent rows.
 
     Re-sent rows are identical in every column and share ``key``, so keeping
     one row per ``key`` equals ``distinct()`` while shuffling only on one
     column.  Column pruning still applies: only columns used downstream travel
     through the exchange.
+
+    ``by`` names the column on which the rows are joined or grouped next.  The
+    rows are then dealt out by it once, copies are removed where they meet, and
+    the next step needs no further exchange.
     """
-    return df.dropDuplicates([key])
+    return df.repartition(by).dropDuplicates([by, key]) if by else df.dropDuplicates([key])

@@ -15,6 +15,7 @@ already committed is not written again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobmart.plans.load import (
     LOADED_COLUMNS,
@@ -27,6 +28,8 @@ from jobmart.plans.load import (
 from jobmart.sources.commits import (
     batch_fingerprint,
     batch_table_path,
+    commit_log,
+    committed_rows,
     is_committed,
     record_commit,
     write_batch_table,
@@ -41,16 +44,37 @@ SUMMARY = "load_summary"
 BATCH_TABLES = [ADDED_JOBS, ERROR_LOG, NEW_QUOTES, SUMMARY]
 
 
+def current_warehouse(wh: Warehouse, out_root: str) -> Warehouse:
+    """``wh`` as the committed batches in ``out_root`` left it.
+
+    ``work_orders`` holds the jobs of all batches, and ``quotes`` is the table
+    that the latest batch wrote.
+    """
+    spark, jobs = wh.spark, wh.table(JOBS)
+    added = committed_rows(spark, out_root, ADDED_JOBS, jobs.schema)
+    latest = (commit_log(spark, out_root).where(F.array_contains("tables", NEW_QUOTES))
+              .orderBy(F.col("committed_at").desc()).select("batch_id").first())
+    wh = wh.with_table(JOBS, jobs.unionByName(added))
+    if latest:
+        quotes = spark.read.schema(wh.table(QUOTES).schema).parquet(
+            batch_table_path(out_root, latest.batch_id, NEW_QUOTES))
+        wh = wh.with_table(QUOTES, quotes)
+    return wh
+
+
 def load_new_jobs(wh: Warehouse, out_root: str, batch_id: str | None = None) -> DataFrame:
     """Load the staged batch into ``out_root`` and return the loaded jobs.
 
     ``batch_id`` names the batch; by default it is a fingerprint of the staged
-    rows, so replaying the same staged data is recognised and skipped.
+    rows, so replaying the same staged data is recognised and skipped.  Each
+    batch builds on those committed before it: job ids go on from theirs, and a
+    lead that one of them converted is taken.
     """
     spark = wh.spark
     batch_id = batch_id or batch_fingerprint(wh.table(CHANGES))
     added_path = batch_table_path(out_root, batch_id, ADDED_JOBS)
     if not is_committed(spark, out_root, batch_id):
+        wh = current_warehouse(wh, out_root)
         checked = check_staged_jobs(wh).checkpoint()
         write_batch_table(loaded_jobs(checked, wh.table(JOBS)), out_root, batch_id, ADDED_JOBS)
         loaded = spark.read.parquet(added_path)

@@ -44,7 +44,7 @@ def last_shipment_delays(wh: Warehouse) -> DataFrame:
     stream is shuffled once, on ``sub_job_id``, and then summed per job with a
     map-side partial aggregate.
     """
-    ships = wh.rows(SHIPMENTS).select("sub_job_id", "actual_ship_date", "actual_quantity")
+    ships = wh.rows(SHIPMENTS, by="sub_job_id").select("sub_job_id", "actual_ship_date", "actual_quantity")
     late = (ships.join(_runs_of_jobs(wh, "date_promised"), "sub_job_id")
             .where(F.col("actual_ship_date") > F.col("date_promised")))
     return label_late_jobs(wh, late_shipment_totals(late))

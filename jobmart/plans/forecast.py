@@ -35,32 +35,32 @@ def monthly_sales(wh: Warehouse) -> DataFrame:
 def sales_forecast(wh: Warehouse, horizon: int = 3) -> DataFrame:
     """Forecast units and amount per location, class and month, from earlier months only.
 
-    For month m the forecast blends the mean of the actuals in the twelve
-    months before m with the actual of m twelve months earlier (seasonality):
-    half each when last year's month is known, else the mean alone.  Months
-    without sales count as zero inside the trailing year.  Every month with
-    sales gets a forecast (so the method can be scored against what
-    happened), and each series gets ``horizon`` months past its last sale.
-    Windows are partitioned by series, so series are forecast in parallel.
+    For month m the forecast blends the mean of the actuals in the up to
+    twelve months of history before m with the actual of m twelve months
+    earlier (seasonality): half each when the series is that old, else the mean
+    alone.  A series has a row for every month from its first sale to
+    ``horizon`` months past the last month of the whole data; months without
+    sales count as zero.  Windows are partitioned by series, so series are
+    forecast in parallel.
     """
     actual = monthly_sales(wh).withColumn("_m", F.col("time_year") * 12 + F.col("time_month") - 1)
-    last = actual.groupBy(*SERIES).agg(F.max("_m").alias("_last"))
-    future = (last.select(*SERIES, F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + horizon))
-                          .alias("_m"))
-              .select(*SERIES, "_m", F.lit(None).cast("bigint").alias("actual_units"),
-                      F.lit(None).cast("decimal(18,2)").alias("actual_amount")))
-    series = actual.select(*SERIES, "_m", "actual_units", "actual_amount").unionByName(future)
+    end = actual.agg(F.max("_m")).first()[0] or 0
+    first = actual.groupBy(*SERIES).agg(F.min("_m").alias("_first"))
+    grid = first.select(*SERIES, F.explode(F.sequence(F.col("_first"), F.lit(end + horizon).cast("bigint"))).alias("_m"))
+    past = F.col("_m") <= end
+    series = (grid.join(actual.select(*SERIES, "_m", "actual_units", "actual_amount"), [*SERIES, "_m"], "left")
+              .withColumn("actual_units", F.when(past, F.coalesce("actual_units", F.lit(0))))
+              .withColumn("actual_amount", F.when(past, F.coalesce("actual_amount", F.lit(0).cast("decimal(18,2)")))))
     by_month = Window.partitionBy(*SERIES).orderBy("_m")
     trailing = by_month.rangeBetween(-12, -1)
     year_ago = by_month.rangeBetween(-12, -12)
     out = series
     for col, out_col in (("actual_units", "forcast_unit"), ("actual_amount", "forcast_amount")):
         value = F.col(col).cast("double")
-        mean = F.coalesce(F.sum(value).over(trailing), F.lit(0.0)) / F.lit(12.0)
+        mean = F.sum(value).over(trailing) / F.count(value).over(trailing)
         seasonal = F.sum(value).over(year_ago)
         blended = F.when(seasonal.isNotNull(), (mean + seasonal) / 2).otherwise(mean)
-        has_history = F.count(F.lit(1)).over(trailing) > 0
-        out = out.withColumn(out_col, F.when(has_history, blended))
+        out = out.withColumn(out_col, blended)
     months = month_bounds(wh.dim(CALENDAR)).withColumn("_m", F.col("time_year") * 12 + F.col("time_month") - 1)
     return (out.join(F.broadcast(months), "_m", "left")
             .select(*SERIES,

@@ -49,7 +49,8 @@ def invoiced_shipments(wh: Warehouse) -> DataFrame:
     An invoice line counts once per shipment that points to it, so a line
     shared by several shipments counts several times.
     """
-    ships = wh.rows(SHIPMENTS, where=F.col("invoice_id").isNotNull()).select("sub_job_id", "invoice_id")
+    ships = (wh.rows(SHIPMENTS, where=F.col("invoice_id").isNotNull(), by="invoice_id")
+             .select("sub_job_id", "invoice_id"))
     lines = wh.rows(INVOICES).select("invoice_id", "invoice_amount", "invoice_quantity")
     return ships.join(lines, "invoice_id").drop("invoice_id")
 
@@ -83,8 +84,8 @@ def invoice_revenue_summary(wh: Warehouse) -> DataFrame:
 
 def invoiced_shipment_lines(wh: Warehouse) -> DataFrame:
     """Each distinct invoiced shipment with its production run, job and invoice line."""
-    ships = wh.rows(SHIPMENTS).select("job_shipment_id", "sub_job_id", "invoice_id",
-                                      "actual_quantity", "actual_ship_date", "shipped_amount")
+    ships = wh.rows(SHIPMENTS, by="sub_job_id").select("job_shipment_id", "sub_job_id", "invoice_id",
+                                                       "actual_quantity", "actual_ship_date", "shipped_amount")
     runs = wh.table(RUNS).select("sub_job_id", "job_id")
     jobs = wh.table(JOBS).select("job_id", "contract_date",
                                  F.col("location_id").alias("job_location_id"))

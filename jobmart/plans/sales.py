@@ -172,12 +172,16 @@ def job_fulfilment_status(wh: Warehouse) -> DataFrame:
     """
     runs = wh.table(RUNS).select("sub_job_id", "job_id", "quantity_produced")
     produced = runs.groupBy("job_id").agg(F.sum("quantity_produced").alias("_produced"))
-    per_run = (wh.rows(SHIPMENTS).groupBy("sub_job_id", "invoice_id")
+    per_run = (wh.rows(SHIPMENTS, by="sub_job_id").groupBy("sub_job_id", "invoice_id")
                .agg(F.sum("actual_quantity").alias("_q"), F.count(F.lit(1)).alias("_n")))
     per_pair = (per_run.join(runs.select("sub_job_id", "job_id"), "sub_job_id")
                 .groupBy("job_id", "invoice_id").agg(F.sum("_q").alias("_q"), F.sum("_n").alias("_n")))
     lines = wh.rows(INVOICES).select("invoice_id", "invoice_quantity")
-    per_job = (per_pair.join(lines, "invoice_id", "left").groupBy("job_id")
+    # Pairs without an invoice skip the join, where they would all meet in one task.
+    invoiced = F.col("invoice_id").isNotNull()
+    found = per_pair.where(invoiced).join(lines, "invoice_id", "left")
+    open_pairs = per_pair.where(~invoiced).withColumn("invoice_quantity", F.lit(None).cast("bigint"))
+    per_job = (found.unionByName(open_pairs).groupBy("job_id")
                .agg(F.sum("_q").alias("_shipped"),
                     F.sum(F.when(F.col("invoice_id").isNull(), F.col("_n"))).alias("_uninvoiced"),
                     F.sum("invoice_quantity").alias("_invoiced")))
@@ -192,7 +196,7 @@ def job_fulfilment_status(wh: Warehouse) -> DataFrame:
 
 def invoice_shipment_reconciliation(wh: Warehouse) -> DataFrame:
     """Each invoice line's shipped quantity against the shipments pointing to it."""
-    per_invoice = (wh.rows(SHIPMENTS, where=F.col("invoice_id").isNotNull())
+    per_invoice = (wh.rows(SHIPMENTS, where=F.col("invoice_id").isNotNull(), by="invoice_id")
                    .groupBy("invoice_id")
                    .agg(F.count(F.lit(1)).alias("_n"), F.sum("actual_quantity").alias("_q")))
     lines = wh.rows(INVOICES).select("invoice_id", "quantity_shipped")
@@ -282,9 +286,14 @@ def job_cycle_times(wh: Warehouse) -> DataFrame:
     each join after the shipment-to-invoice lookup sees one row per run or
     per job; the calendar ordinals are broadcast once their size is proven.
     """
-    ships = wh.rows(SHIPMENTS).select("sub_job_id", "invoice_id", "actual_ship_date")
+    ships = (wh.rows(SHIPMENTS, by="sub_job_id").groupBy("sub_job_id", "invoice_id")
+             .agg(F.min("actual_ship_date").alias("actual_ship_date")))
     lines = wh.rows(INVOICES).select("invoice_id", "invoice_sent_date")
-    per_run = (ships.join(lines, "invoice_id", "left").groupBy("sub_job_id")
+    # Shipments without an invoice skip the join, where they would all meet in one task.
+    invoiced = F.col("invoice_id").isNotNull()
+    found = ships.where(invoiced).join(lines, "invoice_id", "left")
+    not_invoiced = ships.where(~invoiced).withColumn("invoice_sent_date", F.lit(None).cast("bigint"))
+    per_run = (found.unionByName(not_invoiced).groupBy("sub_job_id")
                .agg(F.min("actual_ship_date").alias("_ship"), F.min("invoice_sent_date").alias("_invoice")))
     runs = wh.table(RUNS).select("sub_job_id", "job_id", "date_prod_begin").where(F.col("job_id").isNotNull())
     per_job = (runs.join(per_run, "sub_job_id", "left").groupBy("job_id")
@@ -390,7 +399,7 @@ def name_form(name: str | None) -> str | None:
     if name is None:
         return None
     decomposed = unicodedata.normalize("NFKD", name)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    stripped = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
     return " ".join(stripped.casefold().split())
 
 

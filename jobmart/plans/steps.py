@@ -101,7 +101,7 @@ def role_playing_join(wh: Warehouse) -> DataFrame:
 
 def late_shipment_join(wh: Warehouse) -> DataFrame:
     """Distinct shipments joined to their job with the residual condition shipped after promised."""
-    ships = wh.rows(SHIPMENTS).select("job_shipment_id", "sub_job_id", "actual_ship_date",
+    ships = wh.rows(SHIPMENTS, by="sub_job_id").select("job_shipment_id", "sub_job_id", "actual_ship_date",
                                       "actual_quantity")
     return (ships.join(late_shipment_candidates(wh), "sub_job_id")
             .where(F.col("actual_ship_date") > F.col("date_promised"))

@@ -25,9 +25,14 @@ INGEST_STATS_SCHEMA = ("table_name string, rows_read bigint, rows_written bigint
 
 
 def missing_columns(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Declared columns absent from the raw file (the footer is read, not the data)."""
-    found = {c.lower() for c in spark.read.parquet(table_path(root, name)).columns}
-    return [c for c in SPECS[name].columns if c.lower() not in found]
+    """Declared columns that any file of the raw table lacks; only file footers are read."""
+    path = table_path(root, name)
+    files = sorted(spark.read.parquet(path).inputFiles())
+    lacking = set()
+    for file in files:
+        found = {c.lower() for c in spark.read.parquet(file).columns}
+        lacking |= {c for c in SPECS[name].columns if c.lower() not in found}
+    return [c for c in SPECS[name].columns if c in lacking]
 
 
 def ingest_table(spark: SparkSession, src_root: str, name: str, out_dir: str) -> tuple[int, int]:

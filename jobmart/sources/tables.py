@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators.rows import (
@@ -69,7 +69,7 @@ class Warehouse:
             self._frames[name] = table_scan(self.spark, self.root, name)
         return self._frames[name]
 
-    def rows(self, name: str, where: Column | None = None) -> DataFrame:
+    def rows(self, name: str, where: Column | None = None, by: str | None = None) -> DataFrame:
         """The table with re-sent identical copies counted once.
 
         ``where`` is an optional condition on the table's own columns.  It is
@@ -79,12 +79,15 @@ class Warehouse:
         (pushed filters, row-group skipping) and the copy removal shuffles
         only the rows that pass.  Spark cannot move such a filter below the
         removal by itself, since it does not know the copies are identical.
+
+        ``by`` names the column on which the rows are joined next, which saves
+        an exchange (see :func:`drop_copies`).
         """
         df = self.table(name)
         if where is not None:
             df = df.where(where)
         key = COPY_KEYS.get(name)
-        return drop_copies(df, key) if key else df
+        return drop_copies(df, key, by) if key else df
 
     def dim(self, name: str) -> DataFrame:
         """A dimension, marked for broadcast when its row count is within the bound."""
@@ -94,10 +97,6 @@ class Warehouse:
         return self._dims[name]
 
 
-def load_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root)
-
-
 def create_tables(spark: SparkSession, root: str, tables=None) -> list[str]:
     """Write empty, typed tables (one folder each); existing tables are replaced."""
     names = list(tables or SOURCE_TABLES)
@@ -125,12 +124,10 @@ def append_batch(df: DataFrame, root: str, name: str) -> int:
     if missing:
         raise ValueError(f"batch for {name} lacks columns {missing}")
     batch = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    batch = batch.persist()
-    try:
-        batch.write.mode("append").parquet(table_path(root, name))
-        return batch.count()
-    finally:
-        batch.unpersist()
+    written = Observation()
+    (batch.observe(written, F.count(F.lit(1)).alias("rows"))
+     .write.mode("append").parquet(table_path(root, name)))
+    return written.get["rows"]
 
 
 def load_count_audit(wh: Warehouse) -> DataFrame:

@@ -42,6 +42,20 @@ DAY_MAX_SCHEMA = StructType([StructField("arrival_date", DateType()),
                              StructField("max_change_id", LongType())])
 
 
+_DAY, _HOUR = 86_400_000_000, 3_600_000_000  # microseconds
+
+
+def _periods(arrived, length: int):
+    """Whole periods between 1970 in UTC and an arrival, whatever the session's time zone."""
+    micros = F.unix_micros(arrived)
+    return ((micros - F.pmod(micros, F.lit(length))) / length).cast("bigint")
+
+
+def utc_date(arrived):
+    """The UTC calendar date of an arrival."""
+    return F.date_from_unix_date(_periods(arrived, _DAY).cast("int"))
+
+
 def daily_arrival_counts(arrivals: DataFrame, highest_before=None) -> DataFrame:
     """``arrival_date, changes, late_changes`` from one row per change and its first arrival.
 
@@ -50,7 +64,7 @@ def daily_arrival_counts(arrivals: DataFrame, highest_before=None) -> DataFrame:
     """
     micros = F.unix_micros(F.col("received_at"))
     a = arrivals.select("change_id", "received_at", micros.alias("_us"),
-                        F.date_trunc("hour", "received_at").alias("_hour"))
+                        _periods(F.col("received_at"), _HOUR).alias("_hour"))
     hourly = a.groupBy("_hour").agg(F.max("change_id").alias("_hour_max"))
     before_hour = hourly.select(
         "_hour",
@@ -62,7 +76,7 @@ def daily_arrival_counts(arrivals: DataFrame, highest_before=None) -> DataFrame:
     earlier_max = F.greatest(F.col("_before_hour"), F.col("_before_in_hour"),
                              F.lit(highest_before).cast("bigint"))
     late = F.coalesce(F.col("change_id") < earlier_max, F.lit(False))
-    return (a.groupBy(F.to_date("received_at").alias("arrival_date"))
+    return (a.groupBy(utc_date(F.col("received_at")).alias("arrival_date"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("changes"),
                  F.count_if(late).cast("bigint").alias("late_changes")))
 
@@ -81,7 +95,7 @@ def stream_change_arrivals(spark, source_root: str, work_root: str) -> DataFrame
         seen = all_batches(spark, arrivals_root, ARRIVAL_DAY_SCHEMA, before=batch_id).select("change_id")
         first = (batch.groupBy("change_id").agg(F.min("received_at").alias("received_at"))
                  .join(seen, "change_id", "left_anti")
-                 .withColumn("arrival_date", F.to_date("received_at"))).persist()
+                 .withColumn("arrival_date", utc_date(F.col("received_at")))).persist()
         try:
             earliest = first.agg(F.min("arrival_date")).first()[0]
             if earliest is None:

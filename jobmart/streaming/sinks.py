@@ -20,12 +20,15 @@ from jobmart.sources.schema import SPECS
 
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table's files in ``root`` (``<table>*.parquet``) as a stream, with the declared schema."""
-    reader = (spark.readStream.schema(SPECS[name].schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """A table's files in ``root`` as a stream, with the declared schema.
+
+    The table is a file, several files or a folder of part files, all named
+    ``<table>*.parquet``.
+    """
+    reader = spark.readStream.schema(SPECS[name].schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 def batch_writer(root: str):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import duckdb
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jobmart.plans import forecast, profit, sales
@@ -81,6 +82,15 @@ def test_sales_forecast_beats_naive_mean_on_held_out_months(spark, data_dir):
     assert err.months > 1000 and err.wape < 1.0
     horizon = f.where(F.col("actual_units").isNull())
     assert horizon.where(F.col("forcast_unit").isNull()).count() == 0
+    last = f.where(F.col("actual_units").isNotNull()).agg(F.max("report_begin_date_id")).first()[0]
+    assert horizon.where(F.col("report_begin_date_id") <= last).count() == 0
+    # The naive forecast repeats the month before.
+    before = F.lag("actual_units").over(Window.partitionBy("location_id", "sales_class_id").orderBy("report_begin_date_id"))
+    known = (f.withColumn("naive", before)
+             .where(F.col("actual_units").isNotNull() & F.col("naive").isNotNull() & F.col("forcast_unit").isNotNull()))
+    miss = known.agg(F.sum(F.abs(F.col("forcast_unit") - F.col("actual_units"))).alias("ours"),
+                     F.sum(F.abs(F.col("naive") - F.col("actual_units"))).alias("naive")).first()
+    assert miss.ours < miss.naive
 
 
 def test_lead_model_scores_open_quotes(spark, data_dir):
