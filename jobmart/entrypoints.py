@@ -325,6 +325,11 @@ def populate_cost_summary(spark: SparkSession, root: str) -> DataFrame:
     return summaries.populate_cost_summary(_wh(spark, root), out)
 
 
+def budget_vs_actual_cost(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "summary") + "/financial_summary_cost"
+    return summaries.budget_vs_actual_cost(_wh(spark, root), out)
+
+
 def build_calendar(spark: SparkSession, root: str) -> DataFrame:
     return summaries.build_calendar(_wh(spark, root))
 

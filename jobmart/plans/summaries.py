@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.measures import round_half_up
+from jobmart.functions.measures import round_half_up, safe_ratio
 from jobmart.functions.workdays import build_calendar as calendar_from_keys
 from jobmart.functions.workdays import calendar_period, month_bounds
 from jobmart.operators.keys import number_rows
@@ -25,6 +25,7 @@ from jobmart.sources.commits import (
     write_batch_table,
 )
 from jobmart.sources.schema import (
+    BUDGETS,
     CALENDAR,
     COST_SUMMARY_SCHEMA,
     INVOICES,
@@ -113,6 +114,47 @@ def populate_cost_summary(wh: Warehouse, out_path: str) -> DataFrame:
     return wh.spark.read.schema(COST_SUMMARY_SCHEMA).parquet(out_path)
 
 
+ACTUALS = ["actual_units", "actual_labor_cost", "actual_material_cost", "actual_machine_cost", "actual_overhead_cost"]
+BUDGET_FIGURES = [c.replace("actual", "budget") for c in ACTUALS]
+
+
+def budgeted_cost_summary(wh: Warehouse) -> DataFrame:
+    """The cost summary with its budget columns filled, for every group with actual figures or a budget.
+
+    Budget lines of one group add up, negative ones included; re-sent lines
+    count once, and lines with an unknown machine type or an off-calendar date
+    drop.  Figures of a missing side are 0.  Both sides are stacked and summed,
+    so no outer join is needed.
+    """
+    keys = ["location_id", "machine_type_id", "sales_class_id", "report_begin_date_id", "report_end_date_id"]
+    types = {f.name: f.dataType for f in COST_SUMMARY_SCHEMA}
+    lines = wh.rows(BUDGETS).withColumnRenamed("report_begin_date_id", "_date")
+    lines = lines.join(wh.dim(MACHINES).select("machine_type_id"), "machine_type_id", "left_semi")
+    lines = calendar_period(lines, wh.dim(CALENDAR), "_date")
+    budget = (lines.groupBy("location_id", "machine_type_id", "sales_class_id", "time_year", "time_month")
+              .agg(*[F.sum(c).alias(c) for c in BUDGET_FIGURES]))
+    stacked = (cost_summary(wh).select(*keys, *ACTUALS)
+               .unionByName(_with_month_bounds(budget, wh).select(*keys, *BUDGET_FIGURES), allowMissingColumns=True))
+    groups = stacked.groupBy(*keys).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(types[c]).alias(c) for c in ACTUALS + BUDGET_FIGURES])
+    return number_rows(groups, [keys[3], *keys[:3]], "financial_summary_cost_id").to(COST_SUMMARY_SCHEMA)
+
+
+def budget_vs_actual_cost(wh: Warehouse, out_path: str) -> DataFrame:
+    """Write the budgeted cost summary to ``out_path`` and compare actual with budgeted cost.
+
+    ``cost_variance`` is positive when a group is over budget;
+    ``variance_rate`` is its share of the budget, null without one.
+    """
+    budgeted_cost_summary(wh).write.mode("overwrite").parquet(out_path)
+    stored = wh.spark.read.schema(COST_SUMMARY_SCHEMA).parquet(out_path)
+    actual, budget = (sum((F.col(c) for c in cols[2:]), F.col(cols[1])) for cols in (ACTUALS, BUDGET_FIGURES))
+    variance = (actual - budget).cast("decimal(38,2)")
+    return stored.select("location_id", "machine_type_id", "sales_class_id", "report_begin_date_id",
+                         "report_end_date_id", *ACTUALS, *BUDGET_FIGURES, variance.alias("cost_variance"),
+                         safe_ratio(variance, budget).alias("variance_rate"))
+
+
 # Date columns of the facts, which the calendar must cover.
 FACT_DATE_COLUMNS = [
     (QUOTES, "created_date"), (JOBS, "contract_date"), (JOBS, "date_promised"),

@@ -70,6 +70,7 @@ RUNS = "production_runs"
 SHIPMENTS = "shipments"
 INVOICES = "invoice_lines"
 CHANGES = "job_changes"
+BUDGETS = "cost_budgets"
 
 # Parent table of each checked reference column, by reference kind.
 _DATE = CALENDAR
@@ -218,6 +219,15 @@ SPECS: dict[str, TableSpec] = {
             "unit_price", "quantity_ordered", "quote_qty", "lead_id", "received_at",
         ),
     ),
+    BUDGETS: TableSpec(
+        BUDGETS,
+        _struct(
+            ("budget_id", L), ("location_id", L), ("machine_type_id", L), ("sales_class_id", L),
+            ("report_begin_date_id", L), ("budget_units", L), ("budget_labor_cost", D(12, 0)),
+            ("budget_material_cost", D(18, 2)), ("budget_machine_cost", D(12, 0)),
+            ("budget_overhead_cost", D(18, 2)),
+        ),
+    ),
 }
 
 # Source tables in load order: dimensions first, then facts, then staging.
@@ -231,7 +241,8 @@ FIXED_DIMENSIONS = (CALENDAR, LOCATIONS, CLASSES, MACHINES, AGENTS)
 
 # Tables whose rows may arrive twice as identical copies, and the column
 # that identifies a copy.
-COPY_KEYS = {SHIPMENTS: "job_shipment_id", INVOICES: "invoice_id", CHANGES: "change_id"}
+COPY_KEYS = {SHIPMENTS: "job_shipment_id", INVOICES: "invoice_id", CHANGES: "change_id",
+             BUDGETS: "budget_id"}
 
 # Tables the job load writes.
 ERROR_LOG_SCHEMA = _struct(("log_id", L), ("change_id", L), ("job_id", L), ("note", S))
