@@ -29,7 +29,7 @@ from jobmart.streaming import arrivals
 from jobmart.streaming import jobs as stream_jobs
 from jobmart.streaming import revenue as stream_revenue
 from jobmart.sources import ingest, tables
-from jobmart.sources.schema import SOURCE_TABLES
+from jobmart.sources.schema import DERIVED_TABLES, LOAD_ERRORS, SOURCE_TABLES
 from jobmart.sources.tables import Warehouse
 
 
@@ -390,7 +390,8 @@ def stream_job_changes(spark: SparkSession, root: str) -> DataFrame:
 # Forecasts ---------------------------------------------------------------
 
 def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.sales_forecast(_wh(spark, root))
+    """The sales summary table with its forecast columns filled, months ahead included."""
+    return forecast.store_sales_forecast(_wh(spark, root), work_dir(spark, "summary") + "/financial_summary_sales")
 
 
 def lead_success_model(spark: SparkSession, root: str) -> DataFrame:
@@ -571,31 +572,36 @@ def stage_date_order(spark: SparkSession, root: str) -> DataFrame:
     return steps.stage_date_order(_wh(spark, root))
 
 
-def create_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Create the twelve typed tables empty in a new folder, then append every given table to them.
-
-    Returns per table the rows the new table holds, read back.
-    """
+def _filled_tables(spark: SparkSession, root: str) -> str:
+    """A new folder with all tables: the given ones appended to them, and the log of rejected changes."""
     out = work_dir(spark, "tables")
     tables.create_tables(spark, out)
     wh = _wh(spark, root)
-    rows = []
     for name in SOURCE_TABLES:
         tables.append_batch(wh.table(name), out, name)
-        rows.append((name, tables.table_scan(spark, out, name).count()))
+    tables.append_batch(load.load_error_log(wh), out, LOAD_ERRORS)
+    return out
+
+
+def _table_sizes(spark: SparkSession, out: str) -> DataFrame:
+    rows = [(name, tables.table_scan(spark, out, name).count()) for name in SOURCE_TABLES + DERIVED_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def create_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create all typed tables empty in a new folder, then append the given rows and the error log.
+
+    Returns per table the rows the new table holds, read back.  The two period
+    summaries stay empty.
+    """
+    return _table_sizes(spark, _filled_tables(spark, root))
+
+
 def reset_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Fill new tables from the given ones, then reset the staging table; returns rows per table."""
-    out = work_dir(spark, "tables")
-    tables.create_tables(spark, out)
-    wh = _wh(spark, root)
-    for name in SOURCE_TABLES:
-        tables.append_batch(wh.table(name), out, name)
-    tables.reset_tables(spark, out, ["job_changes"])
-    rows = [(name, tables.table_scan(spark, out, name).count()) for name in SOURCE_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    """Fill new tables, then reset the staging table and the error log; returns rows per table."""
+    out = _filled_tables(spark, root)
+    tables.reset_tables(spark, out, ["job_changes", LOAD_ERRORS])
+    return _table_sizes(spark, out)
 
 
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:

@@ -34,11 +34,11 @@ from jobmart.sources.commits import (
     record_commit,
     write_batch_table,
 )
-from jobmart.sources.schema import CHANGES, JOBS, QUOTES
+from jobmart.sources.schema import CHANGES, JOBS, LOAD_ERRORS, QUOTES
 from jobmart.sources.tables import Warehouse
 
 ADDED_JOBS = "work_orders_added"
-ERROR_LOG = "load_error"
+ERROR_LOG = LOAD_ERRORS
 NEW_QUOTES = "quotes"
 SUMMARY = "load_summary"
 BATCH_TABLES = [ADDED_JOBS, ERROR_LOG, NEW_QUOTES, SUMMARY]

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.workdays import calendar_period, month_bounds
-from jobmart.sources.schema import ACCOUNTS, CALENDAR, CLASSES, INVOICES, QUOTES
+from jobmart.functions.workdays import calendar_period, date_key_to_date, month_bounds
+from jobmart.plans.summaries import number_groups
+from jobmart.sources.schema import ACCOUNTS, AGENTS, CALENDAR, CLASSES, INVOICES, QUOTES, SALES_SUMMARY_SCHEMA
 from jobmart.sources.tables import Warehouse
 
 SERIES = ["location_id", "sales_class_id"]
@@ -62,16 +63,27 @@ def sales_forecast(wh: Warehouse, horizon: int = 3) -> DataFrame:
         blended = F.when(seasonal.isNotNull(), (mean + seasonal) / 2).otherwise(mean)
         out = out.withColumn(out_col, blended)
     months = month_bounds(wh.dim(CALENDAR)).withColumn("_m", F.col("time_year") * 12 + F.col("time_month") - 1)
+    month = F.make_date(F.floor(F.col("_m") / 12).cast("int"), (F.col("_m") % 12 + 1).cast("int"), F.lit(1))
+    day_key = lambda day: F.date_format(day, "yyyyMMdd").cast("bigint")
     return (out.join(F.broadcast(months), "_m", "left")
             .select(*SERIES,
-                    F.coalesce("report_begin_date_id",
-                               (F.floor(F.col("_m") / 12) * 10000 + (F.col("_m") % 12 + 1) * 100 + 1)
-                               .cast("bigint")).alias("report_begin_date_id"),
+                    F.coalesce("report_begin_date_id", day_key(month)).alias("report_begin_date_id"),
+                    F.coalesce("report_end_date_id", day_key(F.last_day(month))).alias("report_end_date_id"),
                     "actual_units", "actual_amount",
                     F.round("forcast_unit").cast("bigint").alias("forcast_unit"),
                     F.round("forcast_amount", 2).cast("decimal(18,2)").alias("forcast_amount")))
 
 
+def store_sales_forecast(wh: Warehouse, out_path: str) -> DataFrame:
+    """Write the sales summary with its forecast columns to ``out_path`` and return it read back.
+
+    Months after the last one with data have a forecast and no actual figures.
+    """
+    numbered = number_groups(sales_forecast(wh), ["report_begin_date_id", *SERIES], "financial_summary_sales_id")
+    numbered.to(SALES_SUMMARY_SCHEMA).write.mode("overwrite").parquet(out_path)
+    return wh.spark.read.schema(SALES_SUMMARY_SCHEMA).parquet(out_path)
+
+
 def forecast_error(forecast: DataFrame) -> DataFrame:
     """Weighted absolute percentage error of the unit forecast over months with actuals and a forecast."""
     scored = forecast.where(F.col("actual_units").isNotNull() & F.col("forcast_unit").isNotNull())
@@ -83,7 +95,9 @@ def forecast_error(forecast: DataFrame) -> DataFrame:
 
 # Quote features: numeric columns and categorical ids.
 NUMERIC_FEATURES = ["log_qty", "log_price", "price_to_base", "has_credit_limit", "log_credit_limit"]
-CATEGORICAL_FEATURES = ["sales_class_id", "location_id"]
+CATEGORICAL_FEATURES = ["sales_class_id", "location_id", "agent_state"]
+# Quotes of the last days before the newest one may still convert, so no model learns from them.
+DECISION_DAYS = 90
 
 
 def lead_features(wh: Warehouse) -> DataFrame:
@@ -91,11 +105,14 @@ def lead_features(wh: Warehouse) -> DataFrame:
     quotes = wh.table(QUOTES)
     classes = wh.dim(CLASSES).select("sales_class_id", "base_price")
     accounts = wh.dim(ACCOUNTS).select(F.col("cust_key").alias("cust_id"), "credit_limit")
-    q = quotes.join(classes, "sales_class_id", "left").join(accounts, "cust_id", "left")
+    agents = wh.dim(AGENTS).select("sales_agent_id", "sales_agent_state")
+    q = (quotes.join(classes, "sales_class_id", "left").join(accounts, "cust_id", "left")
+         .join(agents, "sales_agent_id", "left"))
     return q.select(
         "lead_id", "sales_agent_id", "created_date", "quote_qty", "quote_price", "job_id",
         F.coalesce("sales_class_id", F.lit(0)).alias("sales_class_id"),
         F.coalesce("location_id", F.lit(0)).alias("location_id"),
+        F.coalesce("sales_agent_state", F.lit("unknown")).alias("sales_agent_state"),
         F.log1p(F.greatest(F.col("quote_qty").cast("double"), F.lit(0.0))).alias("log_qty"),
         F.log1p(F.greatest(F.col("quote_price").cast("double"), F.lit(0.0))).alias("log_price"),
         F.coalesce(F.try_divide(F.try_divide(F.col("quote_price").cast("double"),
@@ -107,7 +124,15 @@ def lead_features(wh: Warehouse) -> DataFrame:
         F.col("job_id").isNotNull().cast("double").alias("converted"))
 
 
+def decided(features: DataFrame, days: int = DECISION_DAYS) -> DataFrame:
+    """Quotes more than ``days`` older than the newest one: those without a job by then count as lost."""
+    created = date_key_to_date(F.col("created_date"))
+    newest = features.agg(F.max(created)).first()[0]
+    return features.where(created < F.date_sub(F.lit(newest).cast("date"), days))
+
+
 def lead_pipeline() -> Pipeline:
+    states = StringIndexer(inputCol="sales_agent_state", outputCol="agent_state", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=CATEGORICAL_FEATURES,
                             outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES],
                             handleInvalid="keep")
@@ -115,7 +140,7 @@ def lead_pipeline() -> Pipeline:
                                 outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="converted", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[encoder, assembler, scaler, model])
+    return Pipeline(stages=[states, encoder, assembler, scaler, model])
 
 
 def held_out(features: DataFrame, holdout_share: float = 0.2):
@@ -127,7 +152,7 @@ def held_out(features: DataFrame, holdout_share: float = 0.2):
 
 def lead_model_auc(wh: Warehouse) -> float:
     """Area under the ROC curve of the lead model on held-out quotes."""
-    train, test = held_out(lead_features(wh))
+    train, test = held_out(decided(lead_features(wh)))
     model = lead_pipeline().fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="converted", rawPredictionCol="rawPrediction")
     return evaluator.evaluate(model.transform(test))
@@ -136,12 +161,16 @@ def lead_model_auc(wh: Warehouse) -> float:
 def lead_success_model(wh: Warehouse) -> DataFrame:
     """Score every open quote (no job yet) with its estimated chance of conversion.
 
-    The model is trained on all quotes, converted or not; its training passes
-    are distributed aggregations over the quote partitions (logistic
-    regression caches its input for the iterations itself).
+    Two models are trained, each on the decided quotes of one half of the
+    leads, and score the other half, so no quote is scored by a model that
+    learned from it.  Training passes are distributed aggregations over the
+    quote partitions (logistic regression caches its input for the iterations
+    itself).
     """
     features = lead_features(wh)
-    model = lead_pipeline().fit(features)
-    scored = model.transform(features.where(F.col("job_id").isNull()))
-    return scored.select("lead_id", "sales_agent_id", "created_date", "quote_qty", "quote_price",
+    known = decided(features)
+    half = F.pmod(F.xxhash64("lead_id"), F.lit(2))
+    scored = [lead_pipeline().fit(known.where(half != side))
+              .transform(features.where(F.col("job_id").isNull() & (half == side))) for side in (0, 1)]
+    return scored[0].unionByName(scored[1]).select("lead_id", "sales_agent_id", "created_date", "quote_qty", "quote_price",
                          vector_to_array("probability")[1].alias("conversion_score"))

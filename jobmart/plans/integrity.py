@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators import quality as q
 from jobmart.operators.rows import broadcast_if_small
+from jobmart.session import checkpoint_root
 from jobmart.sources.schema import (
     ACCOUNTS,
     CALENDAR,
@@ -124,9 +125,11 @@ def cascade_delete_customers(wh: Warehouse, keys: DataFrame, out_path: str | Non
     Returns one row per requested key: ``exists``, ``referenced`` and
     ``deleted``.  When nothing blocks the delete and ``out_path`` is given, the
     remaining customers are written there as the new accounts table; the
-    input table is never overwritten.  When blocked, nothing is written.
+    input table is never overwritten.  When blocked, nothing is written.  The
+    keys and their status are checkpointed, as several steps read them.
     """
-    requested = keys.select(F.col("cust_key").cast("bigint")).distinct()
+    checkpoint_root(wh.spark)
+    requested = keys.select(F.col("cust_key").cast("bigint")).distinct().checkpoint()
     accounts = wh.table(ACCOUNTS)
     existing = accounts.select("cust_key").join(broadcast_if_small(requested), "cust_key", "left_semi") \
         .distinct().withColumn("exists", F.lit(True))
@@ -134,7 +137,7 @@ def cascade_delete_customers(wh: Warehouse, keys: DataFrame, out_path: str | Non
     status = (requested.join(existing, "cust_key", "left").join(referenced, "cust_key", "left")
               .select("cust_key", F.coalesce("exists", F.lit(False)).alias("exists"),
                       F.coalesce("referenced", F.lit(False)).alias("referenced")))
-    status = status.persist()
+    status = status.checkpoint()
     blocked = status.where(F.col("referenced")).limit(1).count() > 0
     result = status.withColumn("deleted", F.col("exists") & F.lit(not blocked))
     if not blocked and out_path is not None:

@@ -22,3 +22,9 @@ UNION ALL
 SELECT 'invoice_lines' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM invoice_lines
 UNION ALL
 SELECT 'job_changes' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM job_changes
+UNION ALL
+SELECT 'load_error' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({{load_error_log}})
+UNION ALL
+SELECT 'financial_summary_sales' AS table_name, CAST(0 AS BIGINT) AS row_count
+UNION ALL
+SELECT 'financial_summary_cost' AS table_name, CAST(0 AS BIGINT) AS row_count

@@ -16,6 +16,7 @@ from jobmart.functions.workdays import build_calendar as calendar_from_keys
 from jobmart.functions.workdays import calendar_period, month_bounds
 from jobmart.operators.keys import number_rows
 from jobmart.plans.revenue import job_revenue_summary
+from jobmart.session import checkpoint_root
 from jobmart.sources.commits import (
     batch_fingerprint,
     batch_table_path,
@@ -40,6 +41,16 @@ from jobmart.sources.schema import (
 from jobmart.sources.tables import Warehouse
 
 
+def number_groups(groups: DataFrame, order: list[str], out: str) -> DataFrame:
+    """Number summary rows in ``order``.
+
+    Numbering reads its input three times, so the groups are checkpointed and
+    the facts behind them are aggregated once.
+    """
+    checkpoint_root(groups.sparkSession)
+    return number_rows(groups.checkpoint(), order, out)
+
+
 def _with_month_bounds(df: DataFrame, wh: Warehouse) -> DataFrame:
     return df.join(F.broadcast(month_bounds(wh.dim(CALENDAR))), ["time_year", "time_month"])
 
@@ -57,8 +68,8 @@ def sales_summary(wh: Warehouse) -> DataFrame:
                .agg(F.sum("invoice_quantity").cast("bigint").alias("actual_units"),
                     F.sum("invoice_amount").cast("decimal(18,2)").alias("actual_amount")))
     monthly = _with_month_bounds(monthly, wh)
-    numbered = number_rows(monthly, ["report_begin_date_id", "location_id", "sales_class_id"],
-                           "financial_summary_sales_id")
+    numbered = number_groups(monthly, ["report_begin_date_id", "location_id", "sales_class_id"],
+                             "financial_summary_sales_id")
     return numbered.select(
         "financial_summary_sales_id", "actual_units", "actual_amount",
         F.lit(None).cast("bigint").alias("forcast_unit"),
@@ -87,8 +98,8 @@ def cost_summary(wh: Warehouse) -> DataFrame:
                     .alias("actual_machine_cost"),
                     F.sum("cost_overhead").cast("decimal(18,2)").alias("actual_overhead_cost")))
     monthly = _with_month_bounds(monthly, wh)
-    numbered = number_rows(monthly, ["report_begin_date_id", "location_id", "machine_type_id",
-                                     "sales_class_id"], "financial_summary_cost_id")
+    numbered = number_groups(monthly, ["report_begin_date_id", "location_id", "machine_type_id",
+                                       "sales_class_id"], "financial_summary_cost_id")
     return numbered.select(
         "financial_summary_cost_id", "actual_units", "actual_labor_cost", "actual_material_cost",
         "actual_machine_cost", "actual_overhead_cost",
@@ -137,7 +148,7 @@ def budgeted_cost_summary(wh: Warehouse) -> DataFrame:
                .unionByName(_with_month_bounds(budget, wh).select(*keys, *BUDGET_FIGURES), allowMissingColumns=True))
     groups = stacked.groupBy(*keys).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast(types[c]).alias(c) for c in ACTUALS + BUDGET_FIGURES])
-    return number_rows(groups, [keys[3], *keys[:3]], "financial_summary_cost_id").to(COST_SUMMARY_SCHEMA)
+    return number_groups(groups, [keys[3], *keys[:3]], "financial_summary_cost_id").to(COST_SUMMARY_SCHEMA)
 
 
 def budget_vs_actual_cost(wh: Warehouse, out_path: str) -> DataFrame:

@@ -236,9 +236,6 @@ SOURCE_TABLES = [
     QUOTES, JOBS, RUNS, SHIPMENTS, INVOICES, CHANGES,
 ]
 
-# Dimensions whose size does not grow with the business volume.
-FIXED_DIMENSIONS = (CALENDAR, LOCATIONS, CLASSES, MACHINES, AGENTS)
-
 # Tables whose rows may arrive twice as identical copies, and the column
 # that identifies a copy.
 COPY_KEYS = {SHIPMENTS: "job_shipment_id", INVOICES: "invoice_id", CHANGES: "change_id",
@@ -263,6 +260,14 @@ COST_SUMMARY_SCHEMA = _struct(
     ("sales_class_id", L), ("report_begin_date_id", L), ("report_end_date_id", L),
 )
 
-
-def spec(name: str) -> TableSpec:
-    return SPECS[name]
+# Tables that jobs fill: the log of rejected changes and the period summaries.
+LOAD_ERRORS = "load_error"
+SALES_SUMMARY = "financial_summary_sales"
+COST_SUMMARY = "financial_summary_cost"
+DERIVED_TABLES = [LOAD_ERRORS, SALES_SUMMARY, COST_SUMMARY]
+SPECS |= {
+    LOAD_ERRORS: TableSpec(LOAD_ERRORS, ERROR_LOG_SCHEMA, nullable=("job_id",)),
+    SALES_SUMMARY: TableSpec(SALES_SUMMARY, SALES_SUMMARY_SCHEMA, nullable=("forcast_unit", "forcast_amount")),
+    COST_SUMMARY: TableSpec(COST_SUMMARY, COST_SUMMARY_SCHEMA, nullable=tuple(
+        c for c in COST_SUMMARY_SCHEMA.fieldNames() if c.startswith("budget_"))),
+}

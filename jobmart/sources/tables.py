@@ -19,7 +19,7 @@ from jobmart.operators.rows import (
     broadcast_table_if_small,
     drop_copies,
 )
-from jobmart.sources.schema import COPY_KEYS, SPECS, SOURCE_TABLES
+from jobmart.sources.schema import COPY_KEYS, DERIVED_TABLES, SOURCE_TABLES, SPECS
 
 
 def table_path(root: str, name: str) -> str:
@@ -98,8 +98,8 @@ class Warehouse:
 
 
 def create_tables(spark: SparkSession, root: str, tables=None) -> list[str]:
-    """Write empty, typed tables (one folder each); existing tables are replaced."""
-    names = list(tables or SOURCE_TABLES)
+    """Write empty, typed tables (one folder each), by default all; existing tables are replaced."""
+    names = list(tables or [*SOURCE_TABLES, *DERIVED_TABLES])
     for name in names:
         spark.createDataFrame([], SPECS[name].schema).write.mode("overwrite").parquet(
             table_path(root, name))

@@ -11,9 +11,12 @@ under ``<work_root>``:
 * ``errors``  -- one error-log row per rejected change and broken rule;
 * ``leads``   -- the converted leads (``lead_id``, new ``job_id``).
 
-A micro-batch reads only the outputs of earlier batch ids, so a replayed
-batch recomputes exactly what it wrote before and overwrites it; changes
-delivered again in a later batch are recognised by their id and skipped.
+* ``last_ids`` -- one row: the highest job and log id so far.
+
+The stream's state holds the ids of all changes seen, so changes delivered
+again are skipped.  A micro-batch numbers from the last ids, and looks up only
+its own leads among the quotes and the leads claimed before.  It reads outputs
+of earlier batch ids only, so a replayed batch overwrites what it wrote before.
 """
 
 from __future__ import annotations
@@ -24,13 +27,14 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from jobmart.plans.load import LOADED_COLUMNS, check_staged_jobs, convert_leads, loaded_jobs
 from jobmart.operators.keys import number_rows
-from jobmart.sources.schema import CHANGES, ERROR_LOG_SCHEMA, JOBS, QUOTES, SPECS
+from jobmart.sources.schema import CHANGES, JOBS, QUOTES, SPECS
 from jobmart.sources.tables import Warehouse
 from jobmart.streaming.sinks import all_batches, batch_writer, read_table_stream, run_available
 
 STATUS_SCHEMA = StructType([
     StructField("change_id", LongType()), StructField("status", StringType()),
     StructField("errors", ArrayType(StringType())), StructField("job_id", LongType())])
+LAST_IDS_SCHEMA = StructType([StructField("job_id", LongType()), StructField("log_id", LongType())])
 LEAD_SCHEMA = StructType([StructField("lead_id", LongType()), StructField("job_id", LongType())])
 
 CLAIM_ORDER = ("received_at", "change_id")
@@ -38,24 +42,24 @@ CLAIM_ORDER = ("received_at", "change_id")
 
 def _process_batch(wh: Warehouse, work_root: str, batch: DataFrame, batch_id: int) -> None:
     spark = wh.spark
-    prior_status = all_batches(spark, f"{work_root}/status", STATUS_SCHEMA, before=batch_id)
-    prior_leads = all_batches(spark, f"{work_root}/leads", LEAD_SCHEMA, before=batch_id)
-    prior_errors = all_batches(spark, f"{work_root}/errors", ERROR_LOG_SCHEMA, before=batch_id)
-    new = batch.dropDuplicates(["change_id"]).join(prior_status.select("change_id"), "change_id",
-                                                   "left_anti")
-    quotes = convert_leads(wh.table(QUOTES), prior_leads.drop("batch_id"))
+    last = (all_batches(spark, f"{work_root}/last_ids", LAST_IDS_SCHEMA, before=batch_id)
+            .agg(F.max("job_id").alias("job_id"), F.max("log_id").alias("log_id")).first())
+    top = last.job_id if last.job_id is not None else wh.table(JOBS).agg(F.max("job_id")).first()[0] or 0
+    start = last.log_id or 0
+    new = batch.persist()
+    named = new.select("lead_id").distinct()
+    claimed = all_batches(spark, f"{work_root}/leads", LEAD_SCHEMA, before=batch_id).drop("batch_id")
+    quotes = convert_leads(wh.table(QUOTES).join(named, "lead_id", "left_semi"),
+                           claimed.join(named, "lead_id", "left_semi"))
     checked = check_staged_jobs(wh.with_table(CHANGES, new).with_table(QUOTES, quotes),
                                 claim_order=CLAIM_ORDER).persist()
     try:
-        existing = wh.table(JOBS).select("job_id").unionByName(
-            prior_status.where(F.col("job_id").isNotNull()).select("job_id"))
-        loaded = loaded_jobs(checked, existing).persist()
+        loaded = loaded_jobs(checked, spark.createDataFrame([(top,)], "job_id bigint")).persist()
         status = (checked.select("change_id", "errors", "passes")
                   .join(loaded.select("change_id", "job_id"), "change_id", "left")
                   .select("change_id",
                           F.when(F.col("passes"), F.lit("loaded")).otherwise(F.lit("rejected"))
                           .alias("status"), "errors", "job_id"))
-        start = prior_errors.agg(F.max("log_id")).first()[0] or 0
         failures = (checked.where(~F.col("passes"))
                     .select("change_id", F.explode("errors").alias("note")))
         errors = (number_rows(failures, ["change_id", "note"], "log_id", start)
@@ -63,10 +67,14 @@ def _process_batch(wh: Warehouse, work_root: str, batch: DataFrame, batch_id: in
         batch_writer(f"{work_root}/jobs")(loaded.select(*LOADED_COLUMNS), batch_id)
         batch_writer(f"{work_root}/errors")(errors, batch_id)
         batch_writer(f"{work_root}/leads")(loaded.select("lead_id", "job_id"), batch_id)
+        top = loaded.agg(F.max("job_id")).first()[0] or top
+        start += errors.count()
+        batch_writer(f"{work_root}/last_ids")(spark.createDataFrame([(top, start)], LAST_IDS_SCHEMA), batch_id)
         batch_writer(f"{work_root}/status")(status, batch_id)
         loaded.unpersist()
     finally:
         checked.unpersist()
+        new.unpersist()
 
 
 def stream_job_changes(wh: Warehouse, source_root: str, work_root: str,
@@ -77,7 +85,7 @@ def stream_job_changes(wh: Warehouse, source_root: str, work_root: str,
     is written last in each micro-batch, so a change counts as processed only
     once all of its rows are written.
     """
-    stream = read_table_stream(wh.spark, source_root, CHANGES, max_files_per_trigger)
+    stream = read_table_stream(wh.spark, source_root, CHANGES, max_files_per_trigger).dropDuplicates(["change_id"])
     query = (stream.writeStream
              .foreachBatch(lambda df, batch_id: _process_batch(wh, work_root, df, batch_id))
              .option("checkpointLocation", f"{work_root}/_checkpoints/job_changes")
@@ -92,8 +100,8 @@ def change_outcomes(wh: Warehouse, work_root: str) -> DataFrame:
 
 
 def streamed_jobs(wh: Warehouse, work_root: str) -> DataFrame:
-    """Jobs loaded by the stream so far, in ``work_orders`` columns plus ``change_id``."""
-    job_fields = {f.name: f for f in SPECS[JOBS].schema.fields}
+    """Jobs loaded by the stream so far, in ``work_orders`` columns plus ``change_id`` and ``lead_id``."""
+    job_fields = {f.name: f for f in [*SPECS[CHANGES].schema.fields, *SPECS[JOBS].schema.fields]}
     schema = StructType([StructField("change_id", LongType())]
                         + [job_fields[c] for c in LOADED_COLUMNS if c != "change_id"])
     return all_batches(wh.spark, f"{work_root}/jobs", schema).drop("batch_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from decimal import Decimal as D
 
 import duckdb
 from pyspark.sql import Window
@@ -100,3 +101,34 @@ def test_lead_model_scores_open_quotes(spark, data_dir):
     assert scores.count() == open_quotes
     assert scores.where((F.col("conversion_score") < 0) | (F.col("conversion_score") > 1)).count() == 0
     assert 0.4 <= forecast.lead_model_auc(wh) <= 1.0
+
+
+def test_lead_model_learns_from_decided_quotes(spark):
+    # Made-up quotes: those of the agent in NY mostly convert, those of the agent in CA mostly do not.
+    quotes = []
+    for i in range(600):
+        agent = 1 + i % 2
+        job = 1000 + i if (i // 2 % 10 < 9) == (agent == 1) else None
+        quotes.append((i, 100, D("50.00"), "Y" if job else "N", job, 20210101 + i % 12 * 100 + i % 28, 1, 1, agent, 1))
+    wh = Warehouse.from_frames(spark, {
+        "quotes": spark.createDataFrame(quotes, SPECS["quotes"].schema),
+        "agents": spark.createDataFrame([(1, "a", "NY", "US"), (2, "b", "CA", "US")], SPECS["agents"].schema),
+        "product_classes": spark.createDataFrame([(1, "Basic", D("1.0000"))], SPECS["product_classes"].schema),
+        "accounts": spark.createDataFrame([(1, "n", "c", "US", None, "a@b.com", "NY", "1", "t")], SPECS["accounts"].schema)})
+    known = forecast.decided(forecast.lead_features(wh))
+    assert known.agg(F.max("created_date")).first()[0] < 20211001
+    assert forecast.lead_model_auc(wh) > 0.8
+    means = {r[0]: r[1] for r in forecast.lead_success_model(wh).groupBy("sales_agent_id")
+             .agg(F.avg("conversion_score")).collect()}
+    assert means[1] > 0.6 > 0.4 > means[2]
+
+
+def test_stored_sales_forecast_fills_the_summary(spark, data_dir, scratch):
+    wh = Warehouse(spark, f"{data_dir}/sf0.001")
+    stored = forecast.store_sales_forecast(wh, scratch + "/sales")
+    assert stored.columns == SPECS["financial_summary_sales"].columns
+    rows = stored.collect()
+    assert sorted(r.financial_summary_sales_id for r in rows) == list(range(1, len(rows) + 1))
+    ahead = [r for r in rows if r.actual_units is None]
+    assert ahead and all(r.forcast_unit is not None for r in ahead)
+    assert all(r.report_begin_date_id < r.report_end_date_id for r in rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from staged_fixture import CASES, staged_warehouse
 
 from jobmart.plans import batch_load, load
+from jobmart.sources import tables
 from jobmart.sources.commits import batch_table_path, is_committed, write_batch_table
 
 
@@ -83,3 +84,11 @@ def test_jobs_after_load_appends(wh, scratch):
     jobs = batch_load.jobs_after_load(wh, loaded)
     assert jobs.count() == 5 + 3
     assert jobs.agg(F.countDistinct("job_id")).first()[0] == 8
+
+
+def test_error_log_table_is_created_filled_and_reset(spark, wh, scratch):
+    assert set(tables.create_tables(spark, scratch)) >= {"load_error", "financial_summary_sales", "financial_summary_cost"}
+    appended = tables.append_batch(load.load_error_log(wh), scratch, "load_error")
+    assert appended == tables.table_scan(spark, scratch, "load_error").count() > 0
+    tables.reset_tables(spark, scratch, ["load_error"])
+    assert tables.table_scan(spark, scratch, "load_error").count() == 0

@@ -87,3 +87,26 @@ def test_arrival_counts_over_two_batches_with_late_and_repeated_rows(spark, data
 def pa_concat(a, b):
     import pyarrow as pa
     return pa.concat_tables([a, b])
+
+
+def test_job_changes_in_two_batches_with_repeated_rows(spark, data_dir, scratch):
+    import pyarrow.parquet as pq
+
+    source = f"{data_dir}/sf0.001"
+    wh = Warehouse(spark, source)
+    table = pq.read_table(f"{source}/job_changes.parquet")
+    half = table.num_rows // 2
+    feed, work = scratch + "/feed", scratch + "/work"
+    Path(feed).mkdir()
+    pq.write_table(table.slice(0, half), f"{feed}/job_changes-1.parquet")
+    before = {r.change_id: r for r in jobs.stream_job_changes(wh, feed, work).collect()}
+    pq.write_table(pa_concat(table.slice(half), table.slice(0, 20)), f"{feed}/job_changes-2.parquet")
+    rows = jobs.stream_job_changes(wh, feed, work).collect()
+    after = {r.change_id: r for r in rows}
+    assert len(rows) == len(after) == len(set(table["change_id"].to_pylist()))
+    assert all(after[c] == r for c, r in before.items())
+    loaded = [r.job_id for r in rows if r.status == "loaded"]
+    assert len(loaded) == len(set(loaded))
+    leads = [r.lead_id for r in jobs.streamed_jobs(wh, work).collect()]
+    assert len(leads) == len(set(leads)) == len(loaded)
+    assert spark.read.parquet(work + "/errors").groupBy("log_id").count().where("count > 1").isEmpty()
