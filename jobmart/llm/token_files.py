@@ -163,5 +163,6 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
 
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     shards = manifest.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    return (shards.repartition("file")
+    # The number is given, or Spark would merge the few manifest rows into one task that reads all files.
+    return (shards.repartitionByRange(max(manifest.count(), 1), "shard")
             .mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary"))
