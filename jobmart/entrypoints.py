@@ -21,6 +21,7 @@ from jobmart.plans import (
     returns,
     revenue,
     sales,
+    statements,
     steps,
     summaries,
 )
@@ -330,6 +331,14 @@ def budget_vs_actual_cost(spark: SparkSession, root: str) -> DataFrame:
     return summaries.budget_vs_actual_cost(_wh(spark, root), out)
 
 
+def financial_statement(spark: SparkSession, root: str) -> DataFrame:
+    return statements.financial_statement(_wh(spark, root))
+
+
+def finished_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return statements.finished_stock_ledger(_wh(spark, root))
+
+
 def build_calendar(spark: SparkSession, root: str) -> DataFrame:
     return summaries.build_calendar(_wh(spark, root))
 
