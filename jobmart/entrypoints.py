@@ -17,6 +17,7 @@ from jobmart.plans import (
     forecast,
     integrity,
     load,
+    monthly_loads,
     profit,
     returns,
     revenue,
@@ -182,6 +183,11 @@ def load_new_jobs(spark: SparkSession, root: str) -> DataFrame:
     return batch_load.load_new_jobs(_wh(spark, root), work_dir(spark, "job-load"))
 
 
+def successive_job_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Load the staged jobs month by month into a new folder; returns the grown table of jobs."""
+    return monthly_loads.successive_job_loads(_wh(spark, root), work_dir(spark, "monthly-loads"))
+
+
 def convert_leads(spark: SparkSession, root: str) -> DataFrame:
     """Run the job load and return the rewritten quotes table it published."""
     wh = _wh(spark, root)
