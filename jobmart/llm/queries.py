@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobmart.llm import (digest_index, language_id, line_dedup, packing, piece_encoding, quality, simhash,
                          surrogates, token_files)
 from jobmart.llm.frames import read_table
+from jobmart.llm.samples import by_class
 from jobmart.llm.tokens import tokenizer_file
 from jobmart.session import work_dir
 
@@ -44,7 +45,11 @@ def language_prediction(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labels of four fifths of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _fold(5, 0))
-    labelled = docs.where("not held_out").join(read_table(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
+    labels = (read_table(spark, folder, "labels").select("doc_id", F.col("quality").cast("int").alias("quality"))
+              .where(~_fold(5, 0) & F.col("quality").isin(0, 1)))
+    # The sample is drawn before its texts are read, so that a bounded number of ids is sent to the texts.
+    chosen = by_class(labels, "quality", F.col("doc_id"), quality.SAMPLE)
+    labelled = docs.join(F.broadcast(chosen), "doc_id")
     model = quality.fit(labelled, quality.word_vectors(docs))
     return (quality.score(docs, model)
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
