@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.frames import stored
+from jobmart.llm.simhash import near_duplicates
 
-RATIO = 0.1
+# A line that a hundredth of otherwise different pages share is no page's own text.
+RATIO = 0.01
 MIN_PAGES = 5
 
 # Copies of the per-site line lists that the texts are spread over, so that a
@@ -31,18 +33,21 @@ def boilerplate(pages: DataFrame, host: str, ratio: float = RATIO, min_pages: in
     """Per host, the keys of its boilerplate lines: ``_host``, ``_drop`` (array), one row per host with any.
 
     A line is boilerplate when more than ``ratio`` of the host's pages and at
-    least ``min_pages`` pages carry it.  Exact copies of a page count as one
-    page, or a page that was stored often would pass for boilerplate.  A host
-    has at most (lines per page) / ``ratio`` such lines, so the lists stay
-    short however many pages it has.
+    least ``min_pages`` pages carry it.  Exact and near copies of a page count
+    as one page, or the text of a page that was stored often would pass for
+    boilerplate.  A host has at most (lines per page) / ``ratio`` such lines, so
+    the lists stay short however many pages it has.
     """
-    distinct_pages = (
-        pages.select(F.col(host).alias("_host"), F.xxhash64("text").alias("_text"),
-                     F.array_distinct(F.transform(_lines(F.col("text")), _line_key)).alias("_keys"))
-        .groupBy("_host", "_text").agg(F.first("_keys").alias("_keys")))
-    distinct_pages = stored(distinct_pages, "page-lines")
-    totals = distinct_pages.groupBy("_host").agg(F.count(F.lit(1)).alias("_pages"))
-    counts = (distinct_pages.select("_host", F.explode("_keys").alias("_key"))
+    keyed = pages.select(F.xxhash64(F.col(host).isNull(), F.col(host), F.col("text")).alias("_page"),
+                         F.col(host).alias("_host"), "text")
+    lines = (keyed.select("_page", "_host", F.array_distinct(F.transform(_lines(F.col("text")), _line_key)).alias("_keys"))
+             .groupBy("_page").agg(F.first("_host").alias("_host"), F.first("_keys").alias("_keys")))
+    copies = (near_duplicates(keyed.select(F.col("_page").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("_page"), F.col("component_id").alias("_copies")).distinct())
+    distinct_pages = stored(lines.join(copies, "_page").select("_host", "_copies", "_keys"), "page-lines")
+    totals = (distinct_pages.select("_host", "_copies").distinct()
+              .groupBy("_host").agg(F.count(F.lit(1)).alias("_pages")))
+    counts = (distinct_pages.select("_host", "_copies", F.explode("_keys").alias("_key")).distinct()
               .groupBy("_host", "_key").agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") >= min_pages))
     return (counts.join(totals, counts["_host"].eqNullSafe(totals["_host"]))

@@ -14,7 +14,7 @@ from jobmart.session import work_dir
 
 
 def line_frequency_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the lines that more than a tenth of their source's pages carry."""
+    """Documents without the lines that more than a hundredth of their source's pages carry."""
     return line_dedup.drop_boilerplate(read_table(spark, folder, "documents"), "source")
 
 

@@ -58,6 +58,17 @@ def test_boilerplate_lines_go_and_page_copies_stay(spark, odd):
     assert same.columns == odd.columns and sorted(map(str, same.collect())) == sorted(map(str, odd.collect()))
 
 
+def test_lines_of_few_pages_in_a_hundred_go_and_text_of_near_copies_stays(spark):
+    random = np.random.default_rng(8)
+    story = lambda n: " ".join(f"w{i}" for i in random.integers(0, 10_000, n))
+    own = [story(20) for _ in range(300)]
+    pages = [f"{text}\nfollow us" if i < 9 else text for i, text in enumerate(own)]
+    long = "\n".join(story(40) for _ in range(50))
+    copies = [f"{long}\nv{i}" for i in range(12)]
+    got = [r.text for r in line_dedup.drop_boilerplate(frame(spark, pages + copies), "source").orderBy("doc_id").collect()]
+    assert got == own + copies
+
+
 def test_every_point_is_near_its_anchor_and_close_prints_are_linked(spark):
     random = np.random.default_rng(5)
     prints = random.integers(0, 1 << 64, 60, dtype=np.uint64).tolist()
