@@ -39,10 +39,17 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, once."""
-    groups = simhash.near_duplicates(docs)
-    stay = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(stay, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One row of each group of near copies: that with the smallest id, or any one where no row has an id.
+
+    Rows are told apart by a number of their own, so missing and repeated ids lose no text.
+    """
+    rows = stored(docs.withColumn("_place", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col("_place").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_place")
+    stay = (rows.select("_place", order.alias("_order"))
+            .join(groups.select(F.col("doc_id").alias("_place"), "component_id"), "_place")
+            .groupBy("component_id").agg(F.min("_order")["_place"].alias("_place")))
+    return rows.join(stay, "_place", "left_semi").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

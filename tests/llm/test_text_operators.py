@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from jobmart.llm import (digest_index, language_id, line_dedup, order_minhash, packing, piece_encoding, quality,
                          simhash, surrogates, token_files)
 from jobmart.llm.components import components
@@ -112,6 +113,16 @@ def test_simhash_groups_odd_rows(odd):
     assert simhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays_whatever_its_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcde"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4]),
+            (None, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted(r.text for r in got) == texts
+    assert {r.text: r.doc_id for r in got} == dict(zip(texts, [None, None, 7, 7, 8]))
+
+
 @needs_tokenizers
 def test_ids_equal_those_of_whole_texts_and_survive_the_files(spark, scratch, odd):
     path = tokenizer_file("byte_bpe_50k.json")
