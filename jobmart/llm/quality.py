@@ -103,35 +103,44 @@ def pool(vectors: np.ndarray, text: str | None) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """Word vectors, the network's weights and the temperature of its output."""
+    """Word vectors, the network's weights, the temperature of its output and the log odds of good quality overall.
+
+    The temperature draws scores towards the overall share, not towards one half.
+    """
 
     vectors: np.ndarray
     center: np.ndarray
     scale: np.ndarray
     layers: list[np.ndarray]
     temperature: float = 1.0
+    prior: float = 0.0
 
     def logits(self, pooled: np.ndarray) -> np.ndarray:
         first, bias, second, last = self.layers
         return np.tanh((pooled - self.center) / self.scale @ first + bias) @ second + last
 
     def scores(self, pooled: np.ndarray) -> np.ndarray:
-        return _sigmoid(self.logits(pooled) / self.temperature)
+        return self.calibrated(self.logits(pooled), self.temperature)
+
+    def calibrated(self, logits: np.ndarray, temperature: float) -> np.ndarray:
+        return _sigmoid(self.prior + (logits - self.prior) / temperature)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _train(x: np.ndarray, y: np.ndarray, steps: int = 600, rate: float = 0.01, decay: float = 1e-3) -> list[np.ndarray]:
-    """Weights of the two layers by Adam on the whole sample."""
+def _train(x: np.ndarray, y: np.ndarray, counts: np.ndarray, steps: int = 600, rate: float = 0.01,
+           decay: float = 1e-3) -> list[np.ndarray]:
+    """Weights of the two layers by Adam on the whole sample, each row as often as ``counts`` says."""
+    share = counts / counts.sum()
     random = np.random.default_rng(1)
     layers = [random.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN),
               random.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(1)]
     mean, square = [np.zeros_like(p) for p in layers], [np.zeros_like(p) for p in layers]
     for step in range(1, steps + 1):
         hidden = np.tanh(x @ layers[0] + layers[1])
-        error = (_sigmoid(hidden @ layers[2] + layers[3]) - y) / len(y)
+        error = (_sigmoid(hidden @ layers[2] + layers[3]) - y) * share
         back = np.outer(error, layers[2]) * (1 - hidden ** 2)
         slopes = [x.T @ back + decay * layers[0], back.sum(axis=0), hidden.T @ error + decay * layers[2],
                   np.array([error.sum()])]
@@ -145,35 +154,42 @@ def _train(x: np.ndarray, y: np.ndarray, steps: int = 600, rate: float = 0.01, d
 def fit(labelled: DataFrame, vectors: np.ndarray, sample: int = SAMPLE) -> QualityModel:
     """Train on ``text`` and ``quality`` (0 or 1) of about ``sample`` rows, in equal shares per label at most.
 
-    One row in five, by text, is kept from training to set the temperature.
+    A column ``weight``, where present, tells how many rows a row stands for.
+    Rows weigh as many as they were drawn from, so scores follow the labels'
+    shares in all of ``labelled``, whatever its size.  One row in five, by text, is kept from training to set the temperature.
     Rows without a label are ignored; without any, every text scores 0.5.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([zlib.crc32((t.as_py() or "").encode()) for t in batch.column(1)], pa.int64()),
-                 pa.array([pool(vectors, t.as_py()).tobytes() for t in batch.column(1)], pa.binary())],
-                ["quality", "mark", "pooled"])
-
-    known = labelled.select(F.col("quality").cast("int").alias("quality"), "text").where("quality in (0, 1)")
-    rows = sorted(by_class(known, "quality", F.col("text"), sample)
-                  .mapInArrow(describe, "quality int, mark bigint, pooled binary").collect())
+                 pa.array([pool(vectors, t.as_py()).tobytes() for t in batch.column(1)], pa.binary()), batch.column(2)],
+                ["quality", "mark", "pooled", "weight"])
+
+    known = labelled.select(F.col("quality").cast("int").alias("quality"), "text",
+                            (F.col("weight") if "weight" in labelled.columns else F.lit(1.0)).cast("double").alias("weight")
+                            ).where("quality in (0, 1)")
+    rows = sorted(by_class(known, "quality", F.col("text"), sample, "weight")
+                  .mapInArrow(describe, "quality int, mark bigint, pooled binary, weight double").collect())
     if not rows:
         return QualityModel(vectors, np.zeros(SIZE), np.ones(SIZE),
                             [np.zeros((SIZE, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)])
     x = np.array([np.frombuffer(r.pooled, np.float32) for r in rows], np.float64)
     y = np.array([r.quality for r in rows], np.float64)
+    counts = np.array([r.weight for r in rows])
     kept = np.array([r.mark % 5 == 0 for r in rows])
     if kept.all() or not kept.any():
         kept[:] = False
     center, scale = x[~kept].mean(axis=0), x[~kept].std(axis=0) + 1e-6
-    model = QualityModel(vectors, center, scale, _train((x[~kept] - center) / scale, y[~kept]))
+    model = QualityModel(vectors, center, scale, _train((x[~kept] - center) / scale, y[~kept], counts[~kept]))
+    good = np.clip(np.average(y, weights=counts), 1e-3, 1 - 1e-3)
+    model.prior = float(np.log(good / (1 - good)))
     if kept.any():
         logits = model.logits(x[kept])
 
         def loss(temperature: float) -> float:
-            p = np.clip(_sigmoid(logits / temperature), 1e-9, 1 - 1e-9)
-            return -float(np.mean(y[kept] * np.log(p) + (1 - y[kept]) * np.log(1 - p)))
+            p = np.clip(model.calibrated(logits, temperature), 1e-9, 1 - 1e-9)
+            return -float(np.average(y[kept] * np.log(p) + (1 - y[kept]) * np.log(1 - p), weights=counts[kept]))
 
         model.temperature = float(min(np.geomspace(1, 8, 31), key=loss))
     return model

@@ -48,7 +48,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = (read_table(spark, folder, "labels").select("doc_id", F.col("quality").cast("int").alias("quality"))
               .where(~_fold(5, 0) & F.col("quality").isin(0, 1)))
     # The sample is drawn before its texts are read, so that a bounded number of ids is sent to the texts.
-    chosen = by_class(labels, "quality", F.col("doc_id"), quality.SAMPLE)
+    chosen = by_class(labels, "quality", F.col("doc_id"), quality.SAMPLE, "weight")
     labelled = docs.join(F.broadcast(chosen), "doc_id")
     model = quality.fit(labelled, quality.word_vectors(docs))
     return (quality.score(docs, model)

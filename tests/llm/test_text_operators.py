@@ -212,6 +212,15 @@ def test_quality_of_held_out_texts(spark, odd):
     assert len(scores) == odd.count() and all(0 <= s <= 1 for s in scores)
 
 
+def test_quality_scores_follow_the_label_shares_of_a_sampled_input(spark):
+    random = np.random.default_rng(9)
+    words = [f"w{i}" for i in range(30)]
+    rows = [(" ".join(random.choice(words, 20)), int(i % 10 > 0)) for i in range(4000)]  # labels no text can tell
+    docs = spark.createDataFrame(rows, "text string, quality int")
+    model = quality.fit(docs, quality.word_vectors(docs), sample=800)
+    assert 0.8 < quality.score(docs, model).agg(F.avg("score")).first()[0] < 0.97
+
+
 def test_surrogates_keep_kind_format_and_identity(spark, odd):
     texts = ["Write to ann.lee@mail.example.org or ANN.LEE@MAIL.EXAMPLE.ORG today",
              "Mrs. Anna Berg met Mr. Paul Berg; card 4111 1111 1111 1111", "call +1 (171) 555-2028 or 10.1.2.3",
