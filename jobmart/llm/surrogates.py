@@ -65,7 +65,7 @@ PATTERNS = {
                         r"|(?<!\w)\+\d(?:[ /()-]{0,2}\d){7,13}(?!\w)"),
     "id": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
 }
-_MAY_MATCH = re.compile(r"@|\d{2}|(?i:token|secret|passw|api.?key)")
+_MAY_MATCH = re.compile(r"@|\d{2}|\d\.\d|(?i:token|secret|passw|api.?key)")
 
 
 def script(name: str) -> str:

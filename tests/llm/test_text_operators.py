@@ -241,6 +241,12 @@ def test_surrogates_keep_kind_format_and_identity(spark, odd):
     assert sorted(map(str, same.collect())) == sorted(map(str, odd.collect()))
 
 
+def test_an_address_of_single_digits_is_replaced_as_in_other_texts(spark):
+    docs = frame(spark, ["Server 8.8.8.8 is down", "Server 8.8.8.8 is down since 2019"])
+    alone, dated = [r.text.split()[1] for r in surrogates.replace_personal_data(docs, b"key").orderBy("doc_id").collect()]
+    assert alone == dated != "8.8.8.8"
+
+
 def test_colliding_names_get_different_surrogates(spark):
     names = ["Alice", "Anna", "Barbara", "Carmen", "Claire", "Elena", "Emily", "Emma", "Hannah", "Helen", "Isabel", "Julia"]
     docs = frame(spark, [f"Mrs. {n} Berg" for n in names] * 2)
