@@ -247,6 +247,23 @@ def test_an_address_of_single_digits_is_replaced_as_in_other_texts(spark):
     assert alone == dated != "8.8.8.8"
 
 
+def test_common_names_and_national_numbers_are_found():
+    text = ("William Clark, Jennifer Hall and Jean-Pierre Dupont; 06 12 34 56 78, 030 12345678, (089) 123 456 78, 020 7946 0958, "
+            "612 345 678, 3782 822463 10005")
+    found = [text[start:end] for start, end, *_ in surrogates.find(text)]
+    assert found == ["William", "Clark", "Jennifer", "Hall", "Jean-Pierre", "Dupont", "06 12 34 56 78", "030 12345678",
+                     "(089) 123 456 78", "020 7946 0958", "612 345 678", "3782 822463 10005"]
+    assert surrogates.find("On 01.02.2019 and 2019-02-01 at 10:30, 05-12-2019, 1 234 567 items of The House") == []
+
+
+def test_a_name_has_one_surrogate_under_all_forms_of_address(spark):
+    docs = frame(spark, ["Dr Alexander Berg", "Mr Alexander Berg", "Alexander Berg", "Dr Vesna Berg", "Mr Vesna Berg"])
+    got = [r.text.removeprefix("Dr ").removeprefix("Mr ")
+           for r in surrogates.replace_personal_data(docs, b"key").orderBy("doc_id").collect()]
+    assert got[0] == got[1] == got[2] != got[3] == got[4]
+    assert all(name.split("-")[0].split()[0] in surrogates.GIVEN_NAMES["m", "latin"] for name in got)
+
+
 def test_colliding_names_get_different_surrogates(spark):
     names = ["Alice", "Anna", "Barbara", "Carmen", "Claire", "Elena", "Emily", "Emma", "Hannah", "Helen", "Isabel", "Julia"]
     docs = frame(spark, [f"Mrs. {n} Berg" for n in names] * 2)
