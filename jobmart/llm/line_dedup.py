@@ -12,6 +12,10 @@ from jobmart.llm.simhash import near_duplicates
 RATIO = 0.01
 MIN_PAGES = 5
 
+# On hosts with fewer pages than that, a line must be on nearly all of at least three.
+FEW_PAGES = 3
+NEARLY_ALL = 0.9
+
 # Copies of the per-site line lists that the texts are spread over, so that a
 # site with a large share of all pages is not handled by one task.
 SPREAD = 64
@@ -33,7 +37,7 @@ def boilerplate(pages: DataFrame, host: str, ratio: float = RATIO, min_pages: in
     """Per host, the keys of its boilerplate lines: ``_host``, ``_drop`` (array), one row per host with any.
 
     A line is boilerplate when more than ``ratio`` of the host's pages and at
-    least ``min_pages`` pages carry it.  Exact and near copies of a page count
+    least ``min_pages`` pages carry it, or when nearly all of at least three do.  Exact and near copies of a page count
     as one page, or the text of a page that was stored often would pass for
     boilerplate.  A host has at most (lines per page) / ``ratio`` such lines, so
     the lists stay short however many pages it has.
@@ -49,9 +53,11 @@ def boilerplate(pages: DataFrame, host: str, ratio: float = RATIO, min_pages: in
               .groupBy("_host").agg(F.count(F.lit(1)).alias("_pages")))
     counts = (distinct_pages.select("_host", "_copies", F.explode("_keys").alias("_key")).distinct()
               .groupBy("_host", "_key").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") >= min_pages))
+              .where(F.col("_n") >= min(min_pages, FEW_PAGES)))
+    common = (F.col("_n") >= min_pages) & (F.col("_n") > ratio * F.col("_pages"))
+    on_nearly_all = (F.col("_n") >= FEW_PAGES) & (F.col("_n") >= NEARLY_ALL * F.col("_pages"))
     return (counts.join(totals, counts["_host"].eqNullSafe(totals["_host"]))
-            .where(F.col("_n") > ratio * F.col("_pages"))
+            .where(common | on_nearly_all)
             .groupBy(counts["_host"]).agg(F.collect_list("_key").alias("_drop")))
 
 

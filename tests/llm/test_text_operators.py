@@ -70,6 +70,12 @@ def test_lines_of_few_pages_in_a_hundred_go_and_text_of_near_copies_stays(spark)
     assert got == own + copies
 
 
+def test_a_line_on_all_of_three_pages_goes(spark):
+    own = [" ".join(f"{name}{i}" for i in range(30)) for name in "abc"]
+    docs = frame(spark, [f"menu\n{text}" for text in own])
+    assert sorted(r.text for r in line_dedup.drop_boilerplate(docs, "source").collect()) == own
+
+
 def test_every_point_is_near_its_anchor_and_close_prints_are_linked(spark):
     random = np.random.default_rng(5)
     prints = random.integers(0, 1 << 64, 60, dtype=np.uint64).tolist()
