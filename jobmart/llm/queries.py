@@ -80,6 +80,5 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with surrogates for personal data, under the key set in ``spark.jobmart.surrogate.key``."""
-    key = spark.conf.get("spark.jobmart.surrogate.key", "set your own").encode()
-    return surrogates.replace_personal_data(read_table(spark, folder, "documents"), key)
+    """Documents with surrogates for personal data."""
+    return surrogates.replace_personal_data(read_table(spark, folder, "documents"), surrogates.session_key(spark))

@@ -9,9 +9,10 @@ Two fingerprints at most ``2 r`` bits apart have a midpoint within ``r`` bits
 of both.  Each fingerprint is therefore sent to the anchors of all points
 within ``r`` bits of it (a subset of the anchors within covering radius plus
 threshold, and about 26 of them for a threshold of two bits, where the full
-ball would hold millions), and the pair meets at its midpoint's anchor.  There,
-fingerprints are compared through the points they share: a point has few
-fingerprints around it, so dense groups of copies never lead to all pairs.
+ball would hold millions), and the pair meets at its midpoint's anchor.  There
+the distinct fingerprints are compared by their differing bits.  An anchor with
+very many of them sorts the points around them instead, where fingerprints
+within the threshold meet, so that its work does not grow with their square.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 _CHUNK = 1 << 15
 _POINTS_AT_ONCE = 1 << 12
+_COMPARED = 1 << 11  # fingerprints of an anchor up to which each is compared with each
+_SORTED_AT_ONCE = 1 << 16
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -107,22 +110,72 @@ def _to_anchors(radius: int):
     return replicate
 
 
-def _to_points(radius: int):
-    masks = _ball(radius)
+def _compared(anchors: np.ndarray, prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links between fingerprints of one anchor at most ``max_bits`` bits apart; rows are sorted by anchor.
+
+    Every fingerprint is compared with the next one of its anchor, then with the
+    one after that, until no anchor has any more.
+    """
+    left = np.arange(len(prints))
+    for step in range(1, len(prints)):
+        left = left[left < len(prints) - step]
+        left = left[anchors[left] == anchors[left + step]]
+        if not len(left):
+            return
+        near = left[np.bitwise_count(prints[left] ^ prints[left + step]) <= max_bits]
+        yield prints[near], prints[near + step]
+
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meeting(anchor_number: np.uint64, prints: np.ndarray, masks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links for an anchor with very many fingerprints: those that share a midpoint, found by sorting.
+
+    The points around the fingerprints are sorted in parts of bounded size.
+    """
+    parts = np.uint64(-(-len(prints) // _SORTED_AT_ONCE))
+    for part in range(int(parts)):
+        points, owners = [], []
+        for start in range(0, len(prints), _POINTS_AT_ONCE):
+            own = prints[start:start + _POINTS_AT_ONCE]
+            around = own[:, None] ^ masks
+            here = (anchor(around) == anchor_number) & (around % parts == np.uint64(part))
+            points.append(around[here])
+            owners.append(np.repeat(own, here.sum(axis=1)))
+        points, owners = np.concatenate(points), np.concatenate(owners)
+        order = np.argsort(points)
+        points, owners = points[order], owners[order]
+        same = np.nonzero(points[1:] == points[:-1])[0]
+        yield owners[same], owners[same + 1]
+
+
+def _at_anchors(max_bits: int):
+    masks = _ball(max_bits // 2)
+
+    def links(anchors: np.ndarray, prints: np.ndarray) -> Iterator[pa.RecordBatch]:
+        numbers, starts, sizes = np.unique(anchors, return_index=True, return_counts=True)
+        few = np.repeat(sizes <= _COMPARED, sizes)
+        found = list(_compared(anchors[few], prints[few], max_bits))
+        for at in np.nonzero(sizes > _COMPARED)[0]:
+            found += _meeting(numbers[at], prints[starts[at]:starts[at] + sizes[at]], masks)
+        if found:
+            ends = [np.concatenate([pair[i] for pair in found]) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(*ends).view(np.int64)),
+                                              pa.array(np.minimum(*ends).view(np.int64))], ["print", "other"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.empty((2, 0), np.uint64)]
         for batch in batches:
-            anchors, prints = (batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i in (0, 1))
-            for start in range(0, len(prints), _POINTS_AT_ONCE):
-                at, own = anchors[start:start + _POINTS_AT_ONCE], prints[start:start + _POINTS_AT_ONCE]
-                points = own[:, None] ^ masks
-                here = anchor(points) == at[:, None]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(at, here.sum(axis=1)).view(np.int64)),
-                     pa.array(points[here].view(np.int64)),
-                     pa.array(np.repeat(own, here.sum(axis=1)).view(np.int64))], ["anchor", "point", "print"])
+            rows = np.array([c.to_numpy(zero_copy_only=False).view(np.uint64) for c in batch.columns])
+            last = np.searchsorted(rows[0], rows[0, -1]) if rows.size else 0
+            if last:  # all anchors but the last one are complete
+                yield from links(*np.concatenate([*held, rows[:, :last]], axis=1))
+                held = []
+            elif rows.size and held[-1].size and held[-1][0, -1] != rows[0, 0]:
+                yield from links(*np.concatenate(held, axis=1))
+                held = []
+            held.append(rows[:, last:])
+        yield from links(*np.concatenate(held, axis=1))
 
-    return expand
+    return compare
 
 
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -134,14 +187,10 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even: links meet at the midpoint of two fingerprints")
-    radius = max_bits // 2
-    replicas = prints.mapInArrow(_to_anchors(radius), "anchor bigint, print bigint")
-    shared = (replicas.repartition("anchor")
-              .mapInArrow(_to_points(radius), "anchor bigint, point bigint, print bigint")
-              .groupBy("anchor", "point").agg(F.collect_set("print").alias("prints"))
-              .where(F.size("prints") > 1))
-    return (shared.select(F.array_min("prints").alias("other"), F.explode("prints").alias("print"))
-            .where("print != other").select("print", "other").distinct())
+    replicas = prints.mapInArrow(_to_anchors(max_bits // 2), "anchor bigint, print bigint")
+    return (replicas.repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(_at_anchors(max_bits), "print bigint, other bigint")
+            .where("print != other").distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

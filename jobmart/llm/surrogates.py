@@ -13,10 +13,11 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm import given_names
@@ -236,6 +237,15 @@ def settle(entities: DataFrame, key: bytes) -> DataFrame:
             return table
 
 
+def session_key(spark: SparkSession) -> bytes:
+    """The key set in ``spark.jobmart.surrogate.key``, which keeps surrogates the same from run to run.
+
+    Without one, a random key is made and never stored, so nobody can rebuild the surrogates.
+    """
+    key = spark.conf.get("spark.jobmart.surrogate.key", None)
+    return key.encode() if key else secrets.token_bytes(32)
+
+
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced by surrogates; all other columns are unchanged.
 

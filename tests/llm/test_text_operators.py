@@ -11,6 +11,7 @@ import re
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,38 @@ def test_every_point_is_near_its_anchor_and_close_prints_are_linked(spark):
             assert linked == (find(p) == find(q))
 
 
+def test_crowded_anchors_link_what_direct_comparison_links(monkeypatch):
+    random = np.random.default_rng(6)
+    prints = {int(random.integers(0, 1 << 64, dtype=np.uint64))}
+    while len(prints) < 500:  # one family of copies, all within a few bits
+        start = sorted(prints)[int(random.integers(min(len(prints), 40)))]
+        prints.add(start ^ (1 << int(random.integers(64))) ^ (1 << int(random.integers(64))))
+    replicas = next(simhash._to_anchors(1)(iter([pa.RecordBatch.from_arrays(
+        [pa.array(np.array(sorted(prints), np.uint64).view(np.int64))], ["print"])])))
+    batches = pa.Table.from_batches([replicas]).sort_by("anchor").to_batches(max_chunksize=700)
+
+    def groups():
+        root = {p: p for p in replicas["print"].to_pylist()}
+
+        def find(p):
+            while root[p] != p:
+                p = root[p]
+            return p
+
+        for batch in simhash._at_anchors(2)(iter(batches)):
+            for a, b in zip(*(c.to_pylist() for c in batch.columns)):
+                root[find(a)] = find(b)
+        members = {}
+        for p in root:
+            members.setdefault(find(p), set()).add(p)
+        return sorted(map(sorted, members.values()))
+
+    direct = groups()
+    monkeypatch.setattr(simhash, "_COMPARED", 1)
+    monkeypatch.setattr(simhash, "_SORTED_AT_ONCE", 20)
+    assert groups() == direct and len(direct) < len(prints)
+
+
 def test_components_of_chains_and_empty_input(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     got = {r.node: r.root for r in components(chain).collect()}
