@@ -19,6 +19,17 @@ from jobmart.llm.tokens import tokenizer_file
 MIN_LANGUAGE_SCORE = 0.25
 
 
+# Documents are long, so fewer of them than usual go to a Python worker at a time.
+ROWS_AT_ONCE = 2000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Lower the session's rows per Arrow batch, unless it is lower already."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= ROWS_AT_ONCE:
+        spark.conf.set(setting, ROWS_AT_ONCE)
+
+
 def _counted(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars``, where present, set to the length of the changed text."""
     if "n_chars" not in docs.columns:
@@ -28,6 +39,7 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with letters, in a language that occurs in the ``lang`` column."""
+    _small_batches(spark)
     scored = language_id.identify(docs, language_id.fit(docs))
     return (scored.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
             .select(*docs.columns))
@@ -35,6 +47,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that many pages of their source share."""
+    _small_batches(spark)
     return _counted(line_dedup.drop_boilerplate(docs, "source"))
 
 
@@ -43,6 +56,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Rows are told apart by a number of their own, so missing and repeated ids lose no text.
     """
+    _small_batches(spark)
     rows = stored(docs.withColumn("_place", F.monotonically_increasing_id()), "numbered-documents")
     groups = simhash.near_duplicates(rows.select(F.col("_place").alias("doc_id"), "text"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_place")
@@ -53,13 +67,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates for personal data under the key in ``spark.jobmart.surrogate.key``."""
-    key = spark.conf.get("spark.jobmart.surrogate.key", "set your own").encode()
-    return _counted(surrogates.replace_personal_data(docs, key))
+    """All documents, with surrogates for personal data (see :func:`surrogates.session_key`)."""
+    _small_batches(spark)
+    return _counted(surrogates.replace_personal_data(docs, surrogates.session_key(spark)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of all documents with their training sequence and offset."""
+    _small_batches(spark)
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 
