@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.llm import (digest_index, language_id, line_dedup, packing, piece_encoding, quality, simhash,
-                         surrogates, token_files)
+                         surrogates, token_files, toxicity)
 from jobmart.llm.frames import read_table
 from jobmart.llm.samples import by_class
 from jobmart.llm.tokens import tokenizer_file
@@ -55,6 +55,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from all texts and the labels of four fifths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _fold(5, 0))
+    labels = read_table(spark, folder, "labels").where(~_fold(5, 0)).select("doc_id", "toxic")
+    model = toxicity.fit(docs.join(labels, "doc_id", "left"))
+    return (toxicity.score(docs, model)
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
 def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Place and checksum of every document's ids, read back from the written Arrow files."""
     target = work_dir(spark, "token-files")
