@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.plans import (
     batch_load,
+    checked_load,
     delays,
     forecast,
     integrity,
+    late_risk,
     load,
     monthly_loads,
     profit,
@@ -198,6 +200,11 @@ def convert_leads(spark: SparkSession, root: str) -> DataFrame:
 
 # Integrity ---------------------------------------------------------------
 
+def load_checked_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load the tables without the rows that break a declared rule; returns the refused rows' keys and rules."""
+    return checked_load.load_checked_warehouse(_wh(spark, root), work_dir(spark, "checked-load"))
+
+
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_not_null(_wh(spark, root))
 
@@ -409,6 +416,16 @@ def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.store_sales_forecast(_wh(spark, root), work_dir(spark, "summary") + "/financial_summary_sales")
 
 
+def publish_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Sales summary with a forecast for every location, class and calendar month."""
+    return forecast.publish_sales_forecast(_wh(spark, root), work_dir(spark, "sales-forecast"))
+
+
+def late_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of late delivery of the jobs contracted in the latest year, learned from earlier ones."""
+    return late_risk.late_delivery_risk(_wh(spark, root), work_dir(spark, "late-risk"))
+
+
 def lead_success_model(spark: SparkSession, root: str) -> DataFrame:
     return forecast.lead_success_model(_wh(spark, root))
 

@@ -41,10 +41,14 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def not_null_rules(spec: TableSpec) -> list[Column]:
+    """For each required column the name of its rule, ``not_null:<column>``, where the row breaks it, else null."""
+    return [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.required]
+
+
 def check_not_null(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Nulls in the required columns, in one scan: rule ``not_null:<column>``."""
-    rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.required]
-    return _violations(df, spec.name, spec.key, rules)
+    """Nulls in the required columns, in one scan."""
+    return _violations(df, spec.name, spec.key, not_null_rules(spec))
 
 
 def check_primary_key(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -128,18 +132,26 @@ def check_foreign_key(child: DataFrame, spec: TableSpec, parents: dict[str, Data
 EMAIL_PATTERN = r"(?i)[A-Z0-9._%-]+@[A-Z0-9._%-]+\.[A-Z]{2,4}"
 
 
+def email_rule(col: str) -> Column:
+    """``email`` where an address contains no e-mail-like part (unanchored search), else null; null fails."""
+    return F.when(F.col(col).isNull() | ~F.col(col).rlike(EMAIL_PATTERN), F.lit("email"))
+
+
 def check_email(df: DataFrame, table: str, key: str, col: str) -> DataFrame:
-    """Rows whose address contains no e-mail-like part (unanchored search); null fails."""
-    bad = F.col(col).isNull() | ~F.col(col).rlike(EMAIL_PATTERN)
-    return _violations(df, table, key, [F.when(bad, F.lit("email"))])
+    """Rows whose address breaks :func:`email_rule`."""
+    return _violations(df, table, key, [email_rule(col)])
+
+
+def domain_rules(spec: TableSpec) -> list[Column]:
+    """Names of the rules against over-long text and too many integer digits, where the row breaks them, else null."""
+    rules = [F.when(F.length(c) > n, F.lit(f"too_long:{c}")) for c, n in spec.max_length.items()]
+    return rules + [F.when(F.abs(F.col(c)) >= F.lit(10 ** (p - s)), F.lit(f"overflow:{c}"))
+                    for c, (p, s) in spec.decimal_limit.items()]
 
 
 def check_domain(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Text longer than its declared length and decimals with more integer digits than declared."""
-    rules = [F.when(F.length(c) > n, F.lit(f"too_long:{c}")) for c, n in spec.max_length.items()]
-    rules += [F.when(F.abs(F.col(c)) >= F.lit(10 ** (p - s)), F.lit(f"overflow:{c}"))
-              for c, (p, s) in spec.decimal_limit.items()]
-    return _violations(df, spec.name, spec.key, rules)
+    return _violations(df, spec.name, spec.key, domain_rules(spec))
 
 
 def orphan_count(child: DataFrame, row_id: str, col: str, parent_keys: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ pipeline whose training aggregates run distributed over the quotes.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.workdays import calendar_period, date_key_to_date, month_bounds
 from jobmart.plans.summaries import number_groups
+from jobmart.session import checkpoint_root, work_dir
 from jobmart.sources.schema import ACCOUNTS, AGENTS, CALENDAR, CLASSES, INVOICES, QUOTES, SALES_SUMMARY_SCHEMA
 from jobmart.sources.tables import Warehouse
 
@@ -84,6 +85,63 @@ def store_sales_forecast(wh: Warehouse, out_path: str) -> DataFrame:
     return wh.spark.read.schema(SALES_SUMMARY_SCHEMA).parquet(out_path)
 
 
+def sales_outlook(wh: Warehouse, months: int = 24) -> DataFrame:
+    """Actual and forecast sales of every location and class, for all calendar months from the first with sales.
+
+    A month's forecast is the median of the up to ``months`` months before it,
+    months without sales of the pair included.  Most pairs sell in few months
+    and in very different amounts; the median then misses by less than a mean
+    or the last month, and one large order does not move it.  Months in which
+    nobody has sold anything, such as those after the last invoice, tell
+    nothing and are left out, so forecasts go on from the last known months.
+    """
+    checkpoint_root(wh.spark)
+    actual = monthly_sales(wh).withColumn("_m", F.col("time_year") * 12 + F.col("time_month") - 1).checkpoint()
+    sold = actual.groupBy("_m").agg(F.lit(True).alias("_sold"))  # one row per month
+    calendar = (month_bounds(wh.dim(CALENDAR)).withColumn("_m", F.col("time_year") * 12 + F.col("time_month") - 1)
+                .join(F.broadcast(sold), "_m", "left"))
+    first = actual.agg(F.min("_m")).first()[0] or 0
+    wanted = [r[0] for r in calendar.where(F.col("_m") >= first).select("_m").collect()]  # one number per month
+    grid = (actual.select(*SERIES).distinct()
+            .withColumn("_m", F.explode(F.lit(wanted).cast("array<bigint>")))
+            .join(F.broadcast(calendar.select("_m", "_sold", "report_begin_date_id", "report_end_date_id")), "_m"))
+    zero = F.lit(0).cast("decimal(18,2)")
+    series = (grid.join(actual.select(*SERIES, "_m", "actual_units", "actual_amount"), [*SERIES, "_m"], "left")
+              .withColumn("actual_units", F.coalesce("actual_units", F.lit(0)))
+              .withColumn("actual_amount", F.coalesce("actual_amount", zero)))
+    before = Window.partitionBy(*SERIES).orderBy("_m").rangeBetween(-months, -1)
+
+    def forecast(column: str):
+        known = F.array_sort(F.collect_list(F.when(F.col("_sold"), F.col(column).cast("double"))).over(before))
+        half = F.size(known) / 2
+        middle = [F.get(known, place.cast("int")) for place in (F.ceil(half) - 1, F.floor(half))]
+        return F.coalesce((middle[0] + middle[1]) / 2, F.lit(0.0))
+
+    return series.select(*SERIES, "report_begin_date_id", "report_end_date_id", "actual_units", "actual_amount",
+                         F.round(forecast("actual_units")).cast("bigint").alias("forcast_unit"),
+                         F.round(forecast("actual_amount"), 2).cast("decimal(18,2)").alias("forcast_amount"))
+
+
+def publish_sales_forecast(wh: Warehouse, out_path: str) -> DataFrame:
+    """Write the sales summary with its forecasts under ``out_path``/summary and their errors under ``out_path``/errors."""
+    numbered = number_groups(sales_outlook(wh), ["report_begin_date_id", *SERIES], "financial_summary_sales_id")
+    numbered.to(SALES_SUMMARY_SCHEMA).write.mode("overwrite").parquet(f"{out_path}/summary")
+    summary = wh.spark.read.schema(SALES_SUMMARY_SCHEMA).parquet(f"{out_path}/summary")
+    monthly_errors(summary).write.mode("overwrite").parquet(f"{out_path}/errors")
+    return summary
+
+
+def monthly_errors(summary: DataFrame) -> DataFrame:
+    """Per month with sales: units sold, and by how many the forecasts and a repeat of the month before missed them."""
+    before = F.coalesce(F.lag("actual_units").over(Window.partitionBy(*SERIES).orderBy("report_begin_date_id")), F.lit(0))
+    return (summary.withColumn("_repeat", before).groupBy("report_begin_date_id")
+            .agg(F.sum("actual_units").alias("units"),
+                 F.sum(F.abs(F.col("forcast_unit") - F.col("actual_units"))).alias("forecast_error"),
+                 F.sum(F.abs(F.col("_repeat") - F.col("actual_units"))).alias("repeat_error"),
+                 F.max((F.col("actual_units") != 0) | (F.col("actual_amount") != 0)).alias("_sold"))
+            .where("_sold").drop("_sold"))
+
+
 def forecast_error(forecast: DataFrame) -> DataFrame:
     """Weighted absolute percentage error of the unit forecast over months with actuals and a forecast."""
     scored = forecast.where(F.col("actual_units").isNotNull() & F.col("forcast_unit").isNotNull())
@@ -170,7 +228,11 @@ def lead_success_model(wh: Warehouse) -> DataFrame:
     features = lead_features(wh)
     known = decided(features)
     half = F.pmod(F.xxhash64("lead_id"), F.lit(2))
-    scored = [lead_pipeline().fit(known.where(half != side))
-              .transform(features.where(F.col("job_id").isNull() & (half == side))) for side in (0, 1)]
+    scored = []
+    for side in (0, 1):
+        # A stored model carries no training summary, which must not travel to the tasks that score.
+        path = work_dir(wh.spark, "lead-model")
+        lead_pipeline().fit(known.where(half != side)).write().save(path)
+        scored.append(PipelineModel.load(path).transform(features.where(F.col("job_id").isNull() & (half == side))))
     return scored[0].unionByName(scored[1]).select("lead_id", "sales_agent_id", "created_date", "quote_qty", "quote_price",
                          vector_to_array("probability")[1].alias("conversion_score"))
