@@ -33,7 +33,7 @@ from jobmart.streaming import arrivals
 from jobmart.streaming import jobs as stream_jobs
 from jobmart.streaming import revenue as stream_revenue
 from jobmart.sources import ingest, tables
-from jobmart.sources.schema import DERIVED_TABLES, LOAD_ERRORS, SOURCE_TABLES
+from jobmart.sources.schema import DERIVED_TABLES, LOAD_ERRORS, QUOTES, SOURCE_TABLES
 from jobmart.sources.tables import Warehouse
 
 
@@ -190,12 +190,20 @@ def successive_job_loads(spark: SparkSession, root: str) -> DataFrame:
     return monthly_loads.successive_job_loads(_wh(spark, root), work_dir(spark, "monthly-loads"))
 
 
+def order_book_history(spark: SparkSession, root: str) -> DataFrame:
+    """Load the staged jobs month by month and show each location's order book after every load."""
+    wh, out = _wh(spark, root), work_dir(spark, "monthly-loads")
+    monthly_loads.successive_job_loads(wh, out)
+    batch_load.compact_loads(wh, out)
+    return monthly_loads.order_book_history(wh, out)
+
+
 def convert_leads(spark: SparkSession, root: str) -> DataFrame:
-    """Run the job load and return the rewritten quotes table it published."""
+    """Run the job load and return the quotes as it left them."""
     wh = _wh(spark, root)
     out = work_dir(spark, "job-load")
     batch_load.load_new_jobs(wh, out, "batch")
-    return batch_load.batch_table(wh, out, "batch", batch_load.NEW_QUOTES)
+    return batch_load.current_warehouse(wh, out).table(QUOTES)
 
 
 # Integrity ---------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 :func:`load_new_jobs` validates every staged row, numbers passing rows as new
 jobs, and writes three tables -- the added jobs, the error log and the
-rewritten quotes -- plus the load's quality summary, then publishes them
+converted quotes -- plus the load's quality summary, then publishes them
 together through the commit log (:mod:`jobmart.sources.commits`).
 
 The checked rows are checkpointed to the session's checkpoint folder first, so
@@ -28,40 +28,39 @@ from jobmart.plans.load import (
 from jobmart.sources.commits import (
     batch_fingerprint,
     batch_table_path,
-    commit_log,
-    committed_rows,
     is_committed,
     record_commit,
     write_batch_table,
 )
 from jobmart.sources.schema import CHANGES, JOBS, LOAD_ERRORS, QUOTES
 from jobmart.sources.tables import Warehouse
+from jobmart.sources.versions import as_of, compact
 
 ADDED_JOBS = "work_orders_added"
 ERROR_LOG = LOAD_ERRORS
-NEW_QUOTES = "quotes"
+CONVERTED_QUOTES = "quotes_converted"
 SUMMARY = "load_summary"
-BATCH_TABLES = [ADDED_JOBS, ERROR_LOG, NEW_QUOTES, SUMMARY]
+BATCH_TABLES = [ADDED_JOBS, ERROR_LOG, CONVERTED_QUOTES, SUMMARY]
+# Tables that the load changes: where it stores their changed rows, and their key.
+CHANGED = {JOBS: (ADDED_JOBS, "job_id"), QUOTES: (CONVERTED_QUOTES, "lead_id")}
 
 
-def current_warehouse(wh: Warehouse, out_root: str) -> Warehouse:
-    """``wh`` as the committed batches in ``out_root`` left it.
+def current_warehouse(wh: Warehouse, out_root: str, version: int | None = None) -> Warehouse:
+    """``wh`` as the first ``version`` batches committed in ``out_root`` left it, by default all of them.
 
-    ``work_orders`` holds the jobs of all batches, and ``quotes`` is the table
-    that the latest batch wrote.
+    Version 0 is ``wh`` itself.
     """
-    spark, jobs = wh.spark, wh.table(JOBS)
-    added = committed_rows(spark, out_root, ADDED_JOBS, jobs.schema)
-    latest = (commit_log(spark, out_root).where(F.array_contains("tables", NEW_QUOTES))
-              .orderBy(F.col("committed_at").desc()).select("batch_id").first())
-    wh = wh.with_table(JOBS, jobs.unionByName(added))
-    if latest:
-        quotes = spark.read.schema(wh.table(QUOTES).schema).parquet(
-            batch_table_path(out_root, latest.batch_id, NEW_QUOTES))
-        wh = wh.with_table(QUOTES, quotes)
+    for table, (changes, key) in CHANGED.items():
+        wh = wh.with_table(table, as_of(wh.table(table), out_root, table, changes, key, version))
     return wh
 
 
+def compact_loads(wh: Warehouse, out_root: str) -> None:
+    """Store the changed tables whole as they are now, which makes later reads faster and changes no version."""
+    for table, (changes, key) in CHANGED.items():
+        compact(wh.table(table), out_root, table, changes, key)
+
+
 def load_new_jobs(wh: Warehouse, out_root: str, batch_id: str | None = None) -> DataFrame:
     """Load the staged batch into ``out_root`` and return the loaded jobs.
 
@@ -79,7 +78,8 @@ def load_new_jobs(wh: Warehouse, out_root: str, batch_id: str | None = None) ->
         write_batch_table(loaded_jobs(checked, wh.table(JOBS)), out_root, batch_id, ADDED_JOBS)
         loaded = spark.read.parquet(added_path)
         write_batch_table(error_log(checked), out_root, batch_id, ERROR_LOG)
-        write_batch_table(convert_leads(wh.table(QUOTES), loaded), out_root, batch_id, NEW_QUOTES)
+        won = wh.table(QUOTES).join(loaded.select("lead_id"), "lead_id", "left_semi")
+        write_batch_table(convert_leads(won, loaded), out_root, batch_id, CONVERTED_QUOTES)
         write_batch_table(quality_summary(wh.table(CHANGES), checked), out_root, batch_id, SUMMARY)
         record_commit(spark, out_root, batch_id, BATCH_TABLES)
     return spark.read.parquet(added_path).select(*LOADED_COLUMNS)
@@ -96,5 +96,3 @@ def jobs_after_load(wh: Warehouse, loaded: DataFrame) -> DataFrame:
     """``work_orders`` with the loaded jobs appended (job columns only)."""
     jobs = wh.table(JOBS)
     return jobs.unionByName(loaded.select(*jobs.columns))
-
-

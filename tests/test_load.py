@@ -54,7 +54,8 @@ def test_error_log_and_summary(wh):
 def test_batch_load_publishes_together_and_replay_changes_nothing(spark, wh, scratch):
     loaded = batch_load.load_new_jobs(wh, scratch, "b1")
     assert sorted(r.job_id for r in loaded.collect()) == [6, 7, 8]
-    quotes = batch_load.batch_table(wh, scratch, "b1", batch_load.NEW_QUOTES)
+    quotes = batch_load.current_warehouse(wh, scratch).table("quotes")
+    assert batch_load.batch_table(wh, scratch, "b1", batch_load.CONVERTED_QUOTES).count() == 3  # changed rows only
     converted = {r.lead_id: (r.job_id, r.lead_success) for r in quotes.collect()}
     assert converted[501] == (6, "Y") and converted[516] == (8, "Y")
     assert converted[513] == (4, "Y") and converted[503] == (None, "N")
