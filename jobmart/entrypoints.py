@@ -19,6 +19,7 @@ from jobmart.plans import (
     integrity,
     late_risk,
     load,
+    margin_ranks,
     monthly_loads,
     profit,
     returns,
@@ -29,7 +30,7 @@ from jobmart.plans import (
     summaries,
 )
 from jobmart.session import checkpoint_root, work_dir
-from jobmart.streaming import arrivals
+from jobmart.streaming import arrivals, job_revenue, overdue
 from jobmart.streaming import jobs as stream_jobs
 from jobmart.streaming import revenue as stream_revenue
 from jobmart.sources import ingest, tables
@@ -98,6 +99,11 @@ def top_margin_jobs(spark: SparkSession, root: str) -> DataFrame:
     return profit.top_margin_jobs(_wh(spark, root))
 
 
+def margin_rank_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the jobs contracted up to a job's month that have a higher margin."""
+    return margin_ranks.margin_rank_to_date(_wh(spark, root), work_dir(spark, "margin-summaries"))
+
+
 def margin_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return profit.margin_quantiles(_wh(spark, root))
 
@@ -417,6 +423,16 @@ def stream_job_changes(spark: SparkSession, root: str) -> DataFrame:
     return stream_jobs.stream_job_changes(_wh(spark, root), root, work_dir(spark, "jobs-stream"))
 
 
+def stream_job_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Invoiced revenue per job from the streams of all four fact tables."""
+    return job_revenue.stream_job_revenue(_wh(spark, root), root, work_dir(spark, "job-revenue"))
+
+
+def overdue_job_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts for jobs not shipped by their ship-by date, from the stream of shipments."""
+    return overdue.overdue_job_alerts(_wh(spark, root), root, work_dir(spark, "overdue"))
+
+
 # Forecasts ---------------------------------------------------------------
 
 def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
