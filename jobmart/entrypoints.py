@@ -21,7 +21,10 @@ from jobmart.plans import (
     load,
     margin_ranks,
     monthly_loads,
+    order_intake,
+    payers,
     profit,
+    receivables,
     returns,
     revenue,
     sales,
@@ -331,6 +334,16 @@ def job_cycle_times(spark: SparkSession, root: str) -> DataFrame:
     return sales.job_cycle_times(_wh(spark, root))
 
 
+def apply_payments(spark: SparkSession, root: str) -> DataFrame:
+    """What each invoice still owes after payments and credit notes."""
+    return receivables.apply_payments(_wh(spark, root), work_dir(spark, "receivables"))
+
+
+def identify_payers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers behind payments that the bank could not assign."""
+    return payers.identify_payers(_wh(spark, root))
+
+
 def invoice_aging(spark: SparkSession, root: str) -> DataFrame:
     """Receivables age buckets per customer as of the latest invoice day in the data."""
     wh = _wh(spark, root)
@@ -440,6 +453,11 @@ def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.store_sales_forecast(_wh(spark, root), work_dir(spark, "summary") + "/financial_summary_sales")
 
 
+def order_intake_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Amount of the open quotes expected to become contracts within 40 business days, per location."""
+    return order_intake.order_intake_forecast(_wh(spark, root))
+
+
 def publish_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Sales summary with a forecast for every location, class and calendar month."""
     return forecast.publish_sales_forecast(_wh(spark, root), work_dir(spark, "sales-forecast"))

@@ -71,6 +71,8 @@ SHIPMENTS = "shipments"
 INVOICES = "invoice_lines"
 CHANGES = "job_changes"
 BUDGETS = "cost_budgets"
+PAYMENTS = "payments"
+QUOTE_HISTORY = "quote_history"
 
 # Parent table of each checked reference column, by reference kind.
 _DATE = CALENDAR
@@ -230,6 +232,21 @@ SPECS: dict[str, TableSpec] = {
     ),
 }
 
+SPECS |= {
+    PAYMENTS: TableSpec(
+        PAYMENTS,
+        _struct(
+            ("payment_id", L), ("cust_key", L), ("payer_name", S), ("payer_city", S), ("invoice_id", L),
+            ("paid_date", L), ("paid_amount", D(12, 2)), ("returned_date", L),
+        ),
+        nullable=("cust_key", "invoice_id", "returned_date"),
+    ),
+    QUOTE_HISTORY: TableSpec(
+        QUOTE_HISTORY,
+        _struct(("entry_id", L), ("lead_id", L), ("entry_date", L), ("status", S)),
+    ),
+}
+
 # Source tables in load order: dimensions first, then facts, then staging.
 SOURCE_TABLES = [
     CALENDAR, LOCATIONS, CLASSES, MACHINES, AGENTS, ACCOUNTS,
@@ -239,7 +256,7 @@ SOURCE_TABLES = [
 # Tables whose rows may arrive twice as identical copies, and the column
 # that identifies a copy.
 COPY_KEYS = {SHIPMENTS: "job_shipment_id", INVOICES: "invoice_id", CHANGES: "change_id",
-             BUDGETS: "budget_id"}
+             BUDGETS: "budget_id", PAYMENTS: "payment_id"}
 
 # Tables the job load writes.
 ERROR_LOG_SCHEMA = _struct(("log_id", L), ("change_id", L), ("job_id", L), ("note", S))
