@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.llm.tokens import END_ID, ID_TYPE, WordEncoder, word_encoder
+from jobmart.llm.tokens import END_ID, ID_TYPE, REMEMBERED, WordEncoder, word_encoder
 
 WINDOW = 4096
 # Penalties in tokens of padding: a cut between sentences, and one inside a sentence.
@@ -125,7 +125,8 @@ def _sentence_ends(encoder: WordEncoder) -> np.ndarray:
     return table
 
 
-def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID,
+         remember: int = REMEMBERED) -> DataFrame:
     """Pack every document, with ``end_id`` after it, into sequences of at most ``window`` ids.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
@@ -133,7 +134,8 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
     and rows with equal ids, repeated rows included, are each packed.  A null
     or empty text has only its end id.  Sequences are to be padded to ``window``
     unless their length is a power of two, which only the last ones of a
-    partition use.  An empty input gives an empty result.
+    partition use.  An empty input gives an empty result.  Each Python worker
+    keeps the ids of up to ``remember`` words.
 
     Returns one row per piece of a document: ``doc_id``, ``start`` (the
     document's ids before it), ``length``, ``ids`` (little-endian unsigned
@@ -146,7 +148,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = word_encoder(tokenizer, remember)
         packer = _Packer(_sentence_ends(encoder), window, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):

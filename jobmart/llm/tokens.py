@@ -35,6 +35,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 _LATIN = "".join(chr(c) for c in range(256) if chr(c).isalpha() and _PLAIN.fullmatch(chr(c)))
 
 
+# Words that an encoder remembers, about 200 bytes each.  A quarter of them costs about a third more time.
+REMEMBERED = 1_000_000
+
+
 class _Words(dict):
     """Ids of words, encoded when they are first asked for."""
 
@@ -55,7 +59,7 @@ class WordEncoder:
     the whole text.  Strings of special tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         from tokenizers import Tokenizer
 
@@ -110,6 +114,6 @@ class WordEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, remember: int = REMEMBERED) -> WordEncoder:
     """The encoder of this Python worker, which keeps its words from one task to the next."""
-    return WordEncoder(path)
+    return WordEncoder(path, remember)
