@@ -19,8 +19,10 @@ from jobmart.llm.tokens import tokenizer_file
 MIN_LANGUAGE_SCORE = 0.25
 
 
-# Documents are long, so fewer of them than usual go to a Python worker at a time.
+# Workers of all stages share an executor's memory.  Documents are long, so fewer of them
+# than usual go to a Python worker at a time, and the encoder remembers fewer words.
 ROWS_AT_ONCE = 2000
+REMEMBERED_WORDS = 200_000
 
 
 def _small_batches(spark: SparkSession) -> None:
@@ -75,7 +77,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of all documents with their training sequence and offset."""
     _small_batches(spark)
-    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
+    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), remember=REMEMBERED_WORDS)
 
 
 STAGES = [
