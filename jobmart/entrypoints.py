@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmart.plans import (
     batch_load,
     checked_load,
+    column_rules,
     delays,
     forecast,
     integrity,
@@ -222,6 +223,11 @@ def load_checked_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return checked_load.load_checked_warehouse(_wh(spark, root), work_dir(spark, "checked-load"))
 
 
+def find_column_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Undeclared rules between columns of the fact tables, with the number of rows that break them."""
+    return column_rules.find_column_rules(_wh(spark, root), work_dir(spark, "column-rules"))
+
+
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_not_null(_wh(spark, root))
 
