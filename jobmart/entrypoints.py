@@ -38,6 +38,7 @@ from jobmart.streaming import arrivals, job_revenue, overdue
 from jobmart.streaming import jobs as stream_jobs
 from jobmart.streaming import revenue as stream_revenue
 from jobmart.sources import ingest, tables
+from jobmart.sources.fact_chain import FactChain
 from jobmart.sources.schema import DERIVED_TABLES, LOAD_ERRORS, QUOTES, SOURCE_TABLES
 from jobmart.sources.tables import Warehouse
 
@@ -61,6 +62,11 @@ def invoiced_shipment_lines(spark: SparkSession, root: str) -> DataFrame:
     return revenue.invoiced_shipment_lines(_wh(spark, root))
 
 
+def colocated_job_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Invoiced shipments, units and amount per job, from facts stored in buckets by job."""
+    return FactChain(_wh(spark, root), work_dir(spark, "fact-chain")).invoiced_totals()
+
+
 def cumulative_job_amount(spark: SparkSession, root: str) -> DataFrame:
     return revenue.cumulative_job_amount(_wh(spark, root))
 

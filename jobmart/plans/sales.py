@@ -333,7 +333,7 @@ def order_backlog(wh: Warehouse, as_of: int) -> DataFrame:
     it reaches the scan; shipped units are summed per run and then per job,
     so each join sees one row per run or per job.
     """
-    ships = wh.rows(SHIPMENTS, where=F.col("actual_ship_date") <= F.lit(as_of))
+    ships = wh.rows(SHIPMENTS, where=F.col("actual_ship_date") <= F.lit(as_of), by="sub_job_id")
     per_run = ships.groupBy("sub_job_id").agg(F.sum("actual_quantity").alias("_q"))
     runs = wh.table(RUNS).select("sub_job_id", "job_id").where(F.col("job_id").isNotNull())
     per_job = per_run.join(runs, "sub_job_id").groupBy("job_id").agg(F.sum("_q").alias("_shipped"))

@@ -1,7 +1,7 @@
 """Ingest of the raw source files into typed warehouse tables.
 
 Every table is read with its declared column names and types; a file that
-lacks a declared column is refused (reading only the file footers).  Rows
+lacks a declared column is refused.  Rows
 identical in every column are written once; rows that share a key but differ
 elsewhere are all kept, and values are written unchanged.  All tables of one
 ingest run are written under a new run folder and published together by one
@@ -12,6 +12,8 @@ stays readable until the new one is complete.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +27,18 @@ INGEST_STATS_SCHEMA = ("table_name string, rows_read bigint, rows_written bigint
 
 
 def missing_columns(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Declared columns that any file of the raw table lacks; only file footers are read."""
-    path = table_path(root, name)
-    files = sorted(spark.read.parquet(path).inputFiles())
-    lacking = set()
-    for file in files:
-        found = {c.lower() for c in spark.read.parquet(file).columns}
-        lacking |= {c for c in SPECS[name].columns if c.lower() not in found}
-    return [c for c in SPECS[name].columns if c in lacking]
+    """Declared columns that any file of the raw table lacks.
+
+    A column that a file lacks reads as null in all of its rows.  One pass over
+    the table finds the files with such a column, and only their footers are read
+    to see whether it is missing or merely empty.
+    """
+    columns = SPECS[name].columns
+    values = (table_scan(spark, root, name).groupBy(F.col("_metadata.file_path").alias("_file"))
+              .agg(*[F.count(c).alias(c) for c in columns]))
+    files = [r._file for r in values.where(reduce(or_, [F.col(c) == 0 for c in columns])).select("_file").collect()]
+    found = [{c.lower() for c in spark.read.parquet(file).columns} for file in files]
+    return [c for c in columns if any(c.lower() not in names for names in found)]
 
 
 def ingest_table(spark: SparkSession, src_root: str, name: str, out_dir: str) -> tuple[int, int]:
