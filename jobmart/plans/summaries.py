@@ -78,7 +78,10 @@ def sales_summary(wh: Warehouse) -> DataFrame:
     ).to(SALES_SUMMARY_SCHEMA)
 
 
-def cost_summary(wh: Warehouse) -> DataFrame:
+COST_KEYS = ["location_id", "machine_type_id", "sales_class_id"]
+
+
+def monthly_costs(wh: Warehouse) -> DataFrame:
     """Actual production cost per location, machine type, class and production-end month.
 
     Labor and machine cost are rounded half up to whole units after summing;
@@ -89,17 +92,19 @@ def cost_summary(wh: Warehouse) -> DataFrame:
                                  "cost_overhead", "machine_hours")
     runs = runs.join(wh.dim(MACHINES).select("machine_type_id", "rate_per_hour"), "machine_type_id")
     runs = calendar_period(runs, wh.dim(CALENDAR), "date_prod_end")
-    keys = ["location_id", "machine_type_id", "sales_class_id", "time_year", "time_month"]
-    monthly = (runs.groupBy(*keys)
+    monthly = (runs.groupBy(*COST_KEYS, "time_year", "time_month")
                .agg(F.sum("quantity_produced").cast("bigint").alias("actual_units"),
                     round_half_up(F.sum("cost_labor"), 0, 12).alias("actual_labor_cost"),
                     F.sum("cost_material").cast("decimal(18,2)").alias("actual_material_cost"),
                     round_half_up(F.sum(F.col("machine_hours") * F.col("rate_per_hour")), 0, 12)
                     .alias("actual_machine_cost"),
                     F.sum("cost_overhead").cast("decimal(18,2)").alias("actual_overhead_cost")))
-    monthly = _with_month_bounds(monthly, wh)
-    numbered = number_groups(monthly, ["report_begin_date_id", "location_id", "machine_type_id",
-                                       "sales_class_id"], "financial_summary_cost_id")
+    return _with_month_bounds(monthly, wh)
+
+
+def cost_summary(wh: Warehouse) -> DataFrame:
+    """:func:`monthly_costs` as numbered summary rows with empty budget columns."""
+    numbered = number_groups(monthly_costs(wh), ["report_begin_date_id", *COST_KEYS], "financial_summary_cost_id")
     return numbered.select(
         "financial_summary_cost_id", "actual_units", "actual_labor_cost", "actual_material_cost",
         "actual_machine_cost", "actual_overhead_cost",
@@ -137,14 +142,14 @@ def budgeted_cost_summary(wh: Warehouse) -> DataFrame:
     drop.  Figures of a missing side are 0.  Both sides are stacked and summed,
     so no outer join is needed.
     """
-    keys = ["location_id", "machine_type_id", "sales_class_id", "report_begin_date_id", "report_end_date_id"]
+    keys = [*COST_KEYS, "report_begin_date_id", "report_end_date_id"]
     types = {f.name: f.dataType for f in COST_SUMMARY_SCHEMA}
     lines = wh.rows(BUDGETS).withColumnRenamed("report_begin_date_id", "_date")
     lines = lines.join(wh.dim(MACHINES).select("machine_type_id"), "machine_type_id", "left_semi")
     lines = calendar_period(lines, wh.dim(CALENDAR), "_date")
-    budget = (lines.groupBy("location_id", "machine_type_id", "sales_class_id", "time_year", "time_month")
+    budget = (lines.groupBy(*COST_KEYS, "time_year", "time_month")
               .agg(*[F.sum(c).alias(c) for c in BUDGET_FIGURES]))
-    stacked = (cost_summary(wh).select(*keys, *ACTUALS)
+    stacked = (monthly_costs(wh).select(*keys, *ACTUALS)
                .unionByName(_with_month_bounds(budget, wh).select(*keys, *BUDGET_FIGURES), allowMissingColumns=True))
     groups = stacked.groupBy(*keys).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast(types[c]).alias(c) for c in ACTUALS + BUDGET_FIGURES])

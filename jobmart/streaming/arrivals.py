@@ -5,8 +5,8 @@ earlier.  That needs, for every change, the highest id received before it --
 a running maximum over arrival time across all changes -- which a per-group
 streaming aggregation cannot give.  Each micro-batch therefore
 
-1. keeps the changes it sees for the first time (re-deliveries are dropped
-   against the changes already stored) and appends them to an arrivals
+1. gets the changes that come for the first time (the stream's state drops
+   re-deliveries) and appends them to an arrivals
    table partitioned by arrival day, plus the highest id of each day to a
    small per-day table;
 2. recounts only the days from its earliest new arrival on -- earlier days
@@ -92,10 +92,7 @@ def stream_change_arrivals(spark, source_root: str, work_root: str) -> DataFrame
     counts_root = f"{work_root}/day_counts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = all_batches(spark, arrivals_root, ARRIVAL_DAY_SCHEMA, before=batch_id).select("change_id")
-        first = (batch.groupBy("change_id").agg(F.min("received_at").alias("received_at"))
-                 .join(seen, "change_id", "left_anti")
-                 .withColumn("arrival_date", utc_date(F.col("received_at")))).persist()
+        first = batch.withColumn("arrival_date", utc_date(F.col("received_at"))).persist()
         try:
             earliest = first.agg(F.min("arrival_date")).first()[0]
             if earliest is None:
@@ -113,7 +110,8 @@ def stream_change_arrivals(spark, source_root: str, work_root: str) -> DataFrame
                   .select("change_id", "received_at"))
         batch_writer(counts_root)(daily_arrival_counts(recent, before), batch_id)
 
-    stream = read_table_stream(spark, source_root, CHANGES).select("change_id", "received_at")
+    # The state store knows all ids seen before, so no micro-batch reads earlier arrivals to find re-deliveries.
+    stream = read_table_stream(spark, source_root, CHANGES).select("change_id", "received_at").dropDuplicates(["change_id"])
     query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{work_root}/_checkpoints/arrivals")
              .trigger(availableNow=True).start())
