@@ -72,12 +72,14 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
                               text_digest(F.col("text")).alias("digest"),
                               F.length(text).alias("chars")), "digests")
     order = F.struct((-F.col("chars")).alias("less"), F.col("doc_id").isNull().alias("no_id"), "doc_id")
-    groups = (rows.groupBy("digest")
-              .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("group_size"))
-              .select("digest", F.col("first.doc_id").alias("keep_id"),
-                      (-F.col("first.less")).alias("keep_chars"), "group_size"))
+    groups = stored(rows.groupBy("digest")
+                    .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("group_size"))
+                    .select("digest", F.col("first.doc_id").alias("keep_id"),
+                            (-F.col("first.less")).alias("keep_chars"), "group_size"), "digest-groups")
     index.add(groups)
-    found = join_by_key(rows, index.table(), "digest", "group_size", max(rows.count(), 1))
+    # Of the index only the texts of this batch go on, each with its number of rows here, which tells hot texts.
+    here = groups.select("digest", F.col("group_size").alias("rows_here")).hint("merge").join(index.table(), "digest")
+    found = join_by_key(rows, stored(here, "found-digests"), "digest", "rows_here", max(rows.count(), 1))
     return found.select(
         "doc_id", "keep_id", "group_size",
         (F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),

@@ -51,6 +51,19 @@ def test_exact_dedup_over_two_batches(spark, scratch, odd):
     assert digest_index.deduplicate(odd.limit(0), index).count() == 0
 
 
+def test_only_the_digests_of_a_batch_are_looked_up(spark, scratch, monkeypatch):
+    index = digest_index.DigestIndex(spark, f"{scratch}/index", buckets=4)
+    digest_index.deduplicate(frame(spark, [f"text {i}" for i in range(500)]), index)
+    tables = []
+    joined = digest_index.join_by_key
+    monkeypatch.setattr(digest_index, "join_by_key", lambda *args: tables.append(args[1:]) or joined(*args))
+    new = ["text 1"] * 30 + ["text 2", "new"]
+    got = digest_index.deduplicate(frame(spark, new).withColumn("doc_id", F.col("doc_id") + 1000), index).collect()
+    assert len(got) == len(new) and [r.doc_id for r in got if r.kept] == [1031]
+    table, _, size, total = tables[0]
+    assert sorted(r[size] for r in table.collect()) == [1, 1, 30] and total == 32
+
+
 def test_boilerplate_lines_go_and_page_copies_stay(spark, odd):
     pages = [f"menu\nstory {i} begins\n\nstory {i} ends" for i in range(20)]
     docs = frame(spark, pages + ["menu"] + ["a copied page\nwith two lines"] * 9).union(frame(spark, ["menu\nelse"], "other"))
