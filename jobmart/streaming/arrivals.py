@@ -112,10 +112,8 @@ def stream_change_arrivals(spark, source_root: str, work_root: str) -> DataFrame
 
     # The state store knows all ids seen before, so no micro-batch reads earlier arrivals to find re-deliveries.
     stream = read_table_stream(spark, source_root, CHANGES).select("change_id", "received_at").dropDuplicates(["change_id"])
-    query = (stream.writeStream.foreachBatch(process)
-             .option("checkpointLocation", f"{work_root}/_checkpoints/arrivals")
-             .trigger(availableNow=True).start())
-    run_available(query)
+    run_available(spark, stream.writeStream.foreachBatch(process)
+                  .option("checkpointLocation", f"{work_root}/_checkpoints/arrivals"))
     return current_arrival_counts(spark, work_root)
 
 

@@ -86,11 +86,9 @@ def stream_job_changes(wh: Warehouse, source_root: str, work_root: str,
     once all of its rows are written.
     """
     stream = read_table_stream(wh.spark, source_root, CHANGES, max_files_per_trigger).dropDuplicates(["change_id"])
-    query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: _process_batch(wh, work_root, df, batch_id))
-             .option("checkpointLocation", f"{work_root}/_checkpoints/job_changes")
-             .trigger(availableNow=True).start())
-    run_available(query)
+    run_available(wh.spark, stream.writeStream
+                  .foreachBatch(lambda df, batch_id: _process_batch(wh, work_root, df, batch_id))
+                  .option("checkpointLocation", f"{work_root}/_checkpoints/job_changes"))
     return change_outcomes(wh, work_root)
 
 

@@ -27,8 +27,8 @@ def overdue_job_alerts(wh: Warehouse, source_root: str, work_root: str, max_file
     """
     shipped = (read_table_stream(wh.spark, source_root, SHIPMENTS, max_files_per_trigger).groupBy("sub_job_id")
                .agg(F.min("actual_ship_date").alias("first_ship_date"), F.max("actual_ship_date").alias("last_ship_date")))
-    run_available(shipped.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work_root}/shipped"))
-                  .option("checkpointLocation", f"{work_root}/_checkpoints/shipped").trigger(availableNow=True).start())
+    run_available(wh.spark, shipped.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work_root}/shipped"))
+                  .option("checkpointLocation", f"{work_root}/_checkpoints/shipped"))
     return current_alerts(wh, work_root)
 
 

@@ -33,11 +33,10 @@ INVOICE_REVENUE_SCHEMA = StructType([
     StructField("actual_amount", DecimalType(18, 2))])
 
 
-def _start(df: DataFrame, work_root: str, name: str):
+def _writer(df: DataFrame, work_root: str, name: str):
     return (df.writeStream.outputMode("update")
             .foreachBatch(batch_writer(f"{work_root}/{name}"))
-            .option("checkpointLocation", f"{work_root}/_checkpoints/{name}")
-            .trigger(availableNow=True).start())
+            .option("checkpointLocation", f"{work_root}/_checkpoints/{name}"))
 
 
 def stream_invoice_revenue(wh: Warehouse, source_root: str, work_root: str) -> DataFrame:
@@ -55,7 +54,7 @@ def stream_invoice_revenue(wh: Warehouse, source_root: str, work_root: str) -> D
                .groupBy(*INVOICE_REVENUE_KEYS)
                .agg(F.sum("invoice_quantity").cast("bigint").alias("actual_units"),
                     F.sum("invoice_amount").cast("decimal(18,2)").alias("actual_amount")))
-    run_available(_start(monthly, work_root, "invoice_revenue"))
+    run_available(spark, _writer(monthly, work_root, "invoice_revenue"))
     return current_invoice_revenue(wh, work_root)
 
 
@@ -84,7 +83,7 @@ def stream_shipment_delays(wh: Warehouse, source_root: str, work_root: str) -> D
     totals = (late.groupBy("job_id", "location_id", "sales_class_id", "date_promised", "quantity_ordered")
               .agg(F.max("actual_ship_date").alias("last_ship_date"),
                    F.sum("actual_quantity").cast("bigint").alias("late_qty")))
-    run_available(_start(totals, work_root, "late_shipments"))
+    run_available(spark, _writer(totals, work_root, "late_shipments"))
     return current_shipment_delays(wh, work_root)
 
 

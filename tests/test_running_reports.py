@@ -89,3 +89,18 @@ def test_margin_shares_are_near_the_exact_ones_and_never_change(spark, data_dir,
     alone = margin_ranks.rank_to_date(margins.where(f"time_year = {year} and time_month = {month}"), stored.where(up_to))
     want = {r["job_id"]: r["better_share"] for r in rows if (r["time_year"], r["time_month"]) == (year, month)}
     assert {r.job_id: r.better_share for r in alone.collect()} == want
+
+
+def test_stream_state_stays_out_of_the_heap_whatever_the_session_says(spark, data_dir, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    usual = spark.conf.get(key)
+    other = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(key, other)
+    try:
+        source = f"{data_dir}/sf0.001"
+        job_revenue.stream_job_revenue(Warehouse(spark, source), source, scratch)
+        assert spark.conf.get(key) == other
+    finally:
+        spark.conf.set(key, usual)
+    with open(f"{scratch}/_checkpoints/job_revenue/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
