@@ -9,12 +9,15 @@ the table, so that they can be mended and loaded again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from jobmart.operators import quality as q
-from jobmart.operators.rows import broadcast_if_small, row_count_at_most
+from jobmart.operators.rows import row_count_at_most
 from jobmart.plans.integrity import UNIQUE_RULES
 from jobmart.session import checkpoint_root
 from jobmart.sources.commits import batch_table_path, is_committed, record_commit, write_batch_table
@@ -24,6 +27,24 @@ from jobmart.sources.tables import Warehouse
 LOADED_TABLES = [t for t in SOURCE_TABLES if t != CHANGES]
 REPORT = "load_report"
 LOAD = "checked"
+# A value is frequent when it has more than this share of a table's references; there are at most 10,000 such values.
+HOT_SHARE = 1e-4
+# Rows in which one task looks for copies, about 100 bytes each.
+ROWS_PER_TASK = 500_000
+
+
+def _without_copies(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct ``rows``, in as many partitions as they need, so that a task's memory does not grow with the table."""
+    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, *columns).distinct()
+
+
+def _spread(spec: TableSpec, columns: list[str], alone: Column) -> Column:
+    """A second join key: a hash of the join's ``columns``, or of the whole row where it is ``alone``.
+
+    Rows that cannot have a partner (null keys, say) would all meet in one task
+    of a left join; with a hash of their own they are spread over all tasks.
+    """
+    return F.when(alone, F.xxhash64(*spec.columns)).otherwise(F.xxhash64(*columns))
 
 
 def _missing_parents(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], limit: int) -> DataFrame:
@@ -31,7 +52,9 @@ def _missing_parents(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFr
 
     Small parents are looked up inside the scan.  For others, the distinct
     values are looked up, so a customer with a large share of the rows counts
-    once, and only the failing values return to the rows.
+    once, and only the failing values return to the rows.  If these are many,
+    frequent values are still looked up inside the scan, so that no task gets
+    all rows of one customer.
     """
     for column, parent in spec.references.items():
         keys = parents[parent].select(F.col(SPECS[parent].key).alias(column)).distinct()
@@ -39,10 +62,22 @@ def _missing_parents(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFr
         if row_count_at_most(keys, limit):
             found = rows.join(F.broadcast(keys.withColumn("_found", F.lit(True))), column, "left")
             rows = found.withColumn(flag, F.col(column).isNotNull() & F.col("_found").isNull()).drop("_found")
+            continue
+        values = (rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+                  .join(keys.withColumn("_found", F.lit(True)), column, "left")
+                  .select(column, "_rows", F.col("_found").isNull().alias(flag)).checkpoint())
+        failing = values.where(flag)
+        if row_count_at_most(failing, limit):
+            rows = rows.join(F.broadcast(failing.drop("_rows")), column, "left")
         else:
-            failing = (rows.where(F.col(column).isNotNull()).select(column).distinct()
-                       .join(keys, column, "left_anti").withColumn(flag, F.lit(True)))
-            rows = rows.join(broadcast_if_small(failing, limit), column, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+            frequent = F.col("_rows") > HOT_SHARE * values.agg(F.sum("_rows")).first()[0]
+            hot = values.where(frequent).select(column, F.col(flag).alias("_hot"))
+            rare = failing.where(~frequent).select(column, flag, F.xxhash64(column).alias("_spread"))
+            rows = (rows.join(F.broadcast(hot), column, "left")
+                    .withColumn("_spread", _spread(spec, [column], F.col(column).isNull() | F.col("_hot").isNotNull()))
+                    .join(rare, [column, "_spread"], "left")
+                    .withColumn(flag, F.coalesce("_hot", flag)).drop("_hot", "_spread"))
+        rows = rows.withColumn(flag, F.coalesce(flag, F.lit(False)))
     return rows
 
 
@@ -56,14 +91,16 @@ def broken_rules(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]
     if spec.name == ACCOUNTS:
         rules.append(q.email_rule("e_mail_address"))
     rules += [F.when(F.col(f"_no_{c}"), F.lit(f"foreign_key:{c}")) for c in spec.references]
-    checked = (_missing_parents(rows.distinct(), spec, parents, limit)
+    checked = (_missing_parents(_without_copies(rows, spec.columns), spec, parents, limit)
                .select(*spec.columns, F.array_compact(F.array(*rules)).alias("rules")))
     for columns in (cols for table, cols in UNIQUE_RULES if table == spec.name):
         checked = checked.checkpoint()
-        claims = checked.dropna(subset=columns).groupBy(*columns).agg(
-            F.count(F.lit(1)).alias("_claims"), F.min(F.when(F.size("rules") == 0, F.col(spec.key))).alias("_owner"))
+        claims = (checked.dropna(subset=columns).groupBy(*columns)
+                  .agg(F.count(F.lit(1)).alias("_claims"), F.min(F.when(F.size("rules") == 0, F.col(spec.key))).alias("_owner"))
+                  .where("_claims > 1").select(*columns, "_owner", F.xxhash64(*columns).alias("_spread")))
+        unclaimed = reduce(or_, [F.col(c).isNull() for c in columns])
         name = "unique:" + ",".join(columns)
-        checked = (checked.join(claims.where("_claims > 1").drop("_claims"), columns, "left")
+        checked = (checked.withColumn("_spread", _spread(spec, columns, unclaimed)).join(claims, [*columns, "_spread"], "left")
                    .withColumn("rules", F.when(F.col(spec.key) > F.col("_owner"), F.array_append("rules", F.lit(name)))
                                .otherwise(F.col("rules")))
                    .select(*spec.columns, "rules"))

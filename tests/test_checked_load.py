@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 from warehouse_fixture import hand_worked, key
 
 from jobmart.plans import checked_load, integrity
@@ -51,6 +52,29 @@ def test_a_refused_parent_refuses_its_children(spark, scratch, broadcast_rows):
     assert whole.cust_name == "n" and whole.rules == ["email"]
 
 
+@pytest.mark.parametrize("share", [1e-4, 1])  # all customers frequent, and none
+def test_refused_customers_too_many_to_broadcast(spark, scratch, monkeypatch, share):
+    monkeypatch.setattr(checked_load, "HOT_SHARE", share)
+    wh = _warehouse(spark)
+    quote = wh.table("quotes").where("lead_id = 14").first().asDict()
+    wh = wh.with_table("quotes", _frame(spark, "quotes", [quote | dict(lead_id=i, cust_id=[1, 2, None, 3][i % 4]) for i in range(40)]))
+    wh.broadcast_rows = 0
+    got = {r.row_key: r.rules for r in checked_load.load_checked_warehouse(wh, scratch).where("table_name = 'quotes'").collect()}
+    assert got == {i: ["not_null:cust_id" if i % 4 == 2 else "foreign_key:cust_id"] for i in range(40) if i % 4}
+
+
+def test_no_task_gets_all_leads_without_a_job(spark, scratch, monkeypatch):
+    monkeypatch.setattr(checked_load, "ROWS_PER_TASK", 500, raising=False)
+    spark.sparkContext.setCheckpointDir(scratch)
+    wh = _warehouse(spark)
+    quote = tuple(wh.table("quotes").where("lead_id = 14").first())
+    leads = spark.createDataFrame([(i, *quote[1:]) for i in range(4000)], SPECS["quotes"].schema)
+    parents = {name: wh.table(name) for name in SPECS["quotes"].references.values()}
+    checked = checked_load.broken_rules(leads, SPECS["quotes"], parents, 1000)
+    sizes = [r["count"] for r in checked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
 def test_the_checks_find_nothing_in_what_was_kept(spark, data_dir, scratch):
     wh = Warehouse(spark, f"{data_dir}/sf0.001")
     refused = checked_load.load_checked_warehouse(wh, scratch).count()
