@@ -203,6 +203,24 @@ def test_packing_keeps_every_id_once_with_little_padding(odd):
     assert packing.pack(odd.limit(0), path).count() == 0
 
 
+@needs_tokenizers
+def test_words_that_differ_in_space_and_case_are_encoded_once():
+    encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    ids, encode, asked = encoder.encode("naïve"), encoder._known.encode, []
+    encoder._known.encode = lambda word: asked.append(word) or encode(word)
+    assert encoder.encode(" Naïve\nNAÏVE\u00a0 naïve\n") == 3 * ids and not asked
+
+
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_unusual_spaces_and_letters_equal_the_tokenizers(name):
+    encoder = WordEncoder(tokenizer_file(name))
+    latin = "".join(map(chr, range(256)))
+    for text in (latin, latin.replace("\x1c\x1d\x1e\x1f", ""), " ".join(latin[32:]), "A\x85B\u2003C\u3000D\u2028E", "ab\x1cCD",
+                 "ΟΔΟΣ ΣΑΣ", "İI DON'T don't", "E\u0301t É", "A\u200bB", " \n ", "\u0301 A \u0301B", "Ÿ ÿ µ SS ß ẞ"):
+        assert np.frombuffer(encoder.encode(text), ID_TYPE).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_cuts_cost_no_more_than_any_others():
     random = np.random.default_rng(3)
     for _ in range(50):
