stream_change_arrivals: write each day of arrivals from few tasks

Symptom: the stream used 2396 CPU seconds per GB of input, though it only removes repeats and counts by day.
Evidence: every task wrote a file for every day it held, 4406 files for 80,000 changes; writing them and reading them back for the count, in two stages of 1102 tasks, took most of the time.
Fix: the new arrivals are dealt out by ranges of day and change id before they are written, so a day is in one file, or in several if it is large, and a busy day is still shared by several tasks. The stored layout is the same, so a stream that already runs goes on.
Effect: at 1 GB of input CPU 2596 -> 472 s, shuffle 0.07 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.07 GB, longest task 15 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2978 -> 680 s, shuffle 0.24 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.42 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 51 -> 51 MB; with hot keys, at 1 GB of input CPU 2496 -> 542 s, shuffle 0.07 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.07 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 36 -> 38 MB.

@@ -97,7 +97,8 @@ def stream_change_arrivals(spark, source_root: str, work_root: str) -> DataFrame
             earliest = first.agg(F.min("arrival_date")).first()[0]
             if earliest is None:
                 return
-            (first.write.mode("overwrite").partitionBy("arrival_date")
+            # By ranges a day is in one file, or in a few if it is large, instead of one from every task.
+            (first.repartitionByRange("arrival_date", "change_id").write.mode("overwrite").partitionBy("arrival_date")
              .parquet(f"{arrivals_root}/batch_id={batch_id}"))
             batch_writer(day_max_root)(
                 first.groupBy("arrival_date").agg(F.max("change_id").alias("max_change_id")), batch_id)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 from pathlib import Path
 
@@ -84,6 +85,27 @@ def test_arrival_counts_over_two_batches_with_late_and_repeated_rows(spark, data
     assert diff(got, source, sql.load("stream_change_arrivals")) is None
 
 
+def test_a_day_of_arrivals_is_not_spread_over_the_files_of_all_tasks(spark, scratch):
+    # Made-up changes: every id arrives one hour after the last, the even ones of a day in reverse;
+    # one is sent twice, one has no id and one has no time.
+    start = dt.datetime(2021, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, start + dt.timedelta(hours=i if i % 2 else i // 24 * 24 + 22 - i % 24)) for i in range(40 * 24)]
+    sent = [*rows, rows[5], (None, start), (5000, None)]
+    columns = "change_id bigint, received_at timestamp"
+    spark.createDataFrame(sent, columns).repartition(3).write.parquet(f"{scratch}/in/job_changes.parquet")
+    got = arrivals.stream_change_arrivals(spark, f"{scratch}/in", f"{scratch}/work")
+
+    want = {}
+    for i, at in [*rows, (None, start)]:
+        changes, late = want.get(at.date(), (0, 0))
+        is_late = i is not None and any(j > i and earlier < at for j, earlier in rows)
+        want[at.date()] = changes + 1, late + is_late
+    assert {r.arrival_date: (r.changes, r.late_changes) for r in got.collect()} == want
+    # Each task writes a range of days, so only the days at the ends of a range have two files.
+    files = list(Path(f"{scratch}/work/arrivals").rglob("*.parquet"))
+    assert len(files) <= len(want) + 1 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pa_concat(a, b):
     import pyarrow as pa
     return pa.concat_tables([a, b])
