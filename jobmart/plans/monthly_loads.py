order_book_history: read the stored quotes and jobs once for all monthly loads

Symptom: loading 13 months of staged jobs read 26.4 million rows from tables that hold about a million, and used 151 s of task CPU.
Evidence: each load read all quotes twice, to look up the leads its rows name, and all jobs once, to find the highest job id: 28 scans of quotes and 15 of jobs in the event log.
Fix: successive loads share the quotes that staged rows name and the job with the highest id, which are found and stored once before the first load. successive_job_loads gains the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1690 -> 1454 s, shuffle 1.86 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.43 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 84 -> 76 MB; at 6 GB of input CPU 4322 -> 3115 s, shuffle 24.13 -> 12.02 GB, spill 0.00 -> 0.00 GB, read 19.71 -> 8.32 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 453 -> 269 MB; with hot keys, at 1 GB of input CPU 1697 -> 1366 s, shuffle 1.85 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.42 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -32,6 +32,18 @@ def _untried(wh: Warehouse, out_root: str) -> DataFrame:
     return wh.table(CHANGES).join(union_all(tried), "change_id", "left_anti").select(*SPECS[CHANGES].columns)
 
 
+def _looked_up(wh: Warehouse, changes: DataFrame) -> Warehouse:
+    """``wh`` with only what loads of ``changes`` look up in the two tables that grow: the named leads and the highest job id.
+
+    They are stored, so that successive loads read the whole tables once and not with every load.
+    """
+    # Every named lead is there once, so a task's share is small enough to hash and the quotes need no sort.
+    quotes, named = wh.table(QUOTES), changes.select("lead_id").distinct().hint("shuffle_hash")
+    named_quotes = quotes.join(named, "lead_id", "left_semi").select(*quotes.columns)
+    last_job = wh.table(JOBS).orderBy(F.desc("job_id")).limit(1)
+    return wh.with_table(QUOTES, named_quotes.checkpoint()).with_table(JOBS, last_job.checkpoint())
+
+
 def successive_job_loads(wh: Warehouse, out_root: str) -> DataFrame:
     """Load the staged jobs into ``out_root``, one batch per UTC month of arrival, and return all jobs.
 
@@ -46,10 +58,11 @@ def successive_job_loads(wh: Warehouse, out_root: str) -> DataFrame:
     # One row per calendar month; the loads have to follow one another.
     months = [row[0] for row in changes.select("_month").distinct().orderBy("_month").collect()]
     done = set(versions(wh.spark, out_root, ADDED_JOBS))
+    looked_up = _looked_up(wh, changes) if months else wh
     for month in months:
         batch = changes.where(F.col("_month") == F.lit(month)).drop("_month")
         batch_id = next(b for b in (_batch_id(month, part) for part in count()) if b not in done)
-        load_new_jobs(wh.with_table(CHANGES, batch), out_root, batch_id)
+        load_new_jobs(looked_up.with_table(CHANGES, batch), out_root, batch_id)
     jobs = wh.table(JOBS)
     parts = [jobs.select("*", F.lit(None).cast("bigint").alias("change_id"), F.lit(None).cast("date").alias("load_month"))]
     parts += [batch_table(wh, out_root, b, ADDED_JOBS).select(*jobs.columns, "change_id", F.lit(_load_month(b)).alias("load_month"))

@@ -6,7 +6,8 @@ import datetime as dt
 
 from staged_fixture import GOOD, staged_warehouse
 
-from jobmart.plans.batch_load import ERROR_LOG, compact_loads, current_warehouse
+from jobmart.plans import monthly_loads
+from jobmart.plans.batch_load import ERROR_LOG, compact_loads, current_warehouse, load_new_jobs
 from jobmart.plans.monthly_loads import order_book_history, successive_job_loads
 from jobmart.sources.commits import committed_rows, record_commit, write_batch_table
 from jobmart.sources.schema import ERROR_LOG_SCHEMA, SPECS
@@ -42,6 +43,24 @@ def test_later_months_build_on_earlier_ones(spark, scratch):
     assert sorted(map(str, again.collect())) == sorted(map(str, result.collect()))
 
 
+def test_monthly_loads_share_the_rows_they_look_up(spark, scratch, monkeypatch):
+    january, february = dt.datetime(2021, 1, 5), dt.datetime(2021, 2, 5)
+    # A lead that two months name, a row sent twice, one without a lead and one with a lead that does not exist.
+    rows = [(1, 501, january), (1, 501, january), (2, None, january), (3, 501, february), (4, 502, february), (5, 999999, february)]
+    wh = staged_warehouse(spark).with_table("job_changes", _staged(spark, rows))
+    top = wh.table("work_orders").agg({"job_id": "max"}).first()[0]
+    seen = []
+    monkeypatch.setattr(monthly_loads, "load_new_jobs", lambda wh, *args: seen.append(wh) or load_new_jobs(wh, *args))
+
+    added = {r.change_id: r.job_id for r in successive_job_loads(wh, scratch).where("change_id is not null").collect()}
+    assert added == {1: top + 1, 4: top + 2}
+    assert len(seen) == 2
+    for given in seen:
+        assert sorted(r.lead_id for r in given.table("quotes").collect()) == [501, 502]
+        assert [r.job_id for r in given.table("work_orders").collect()] == [top]
+        assert given.table("quotes").columns == wh.table("quotes").columns
+
+
 def test_no_staged_rows_leave_the_jobs_unchanged(spark, scratch):
     wh = staged_warehouse(spark).with_table("job_changes", _staged(spark, []))
     assert successive_job_loads(wh, scratch).count() == wh.table("work_orders").count()
